@@ -44,7 +44,10 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("uploads"),
         F.sum("nb_pics").cast("long").alias("pics"),
     )
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+
+    def zero(c: str):
+        return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+
     return dates_with_files(tables.log_files).join(daily, "log_date", "left").select(
         "log_date", zero("users"), zero("sessions"), zero("cameras"), zero("uploads"), zero("pics")
     )

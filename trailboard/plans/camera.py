@@ -107,7 +107,7 @@ def camera_report_lines(spark: SparkSession, folder: str, as_of: dt.date | str |
 
 
 # DuckDB prints 2.0 for a FLOAT where the report wants 2; the regex drops a trailing .0.
-CAMERA_REPORT_LINES_SQL = with_upload_rows(_CAMERA_WINDOW_SQL + """,
+CAMERA_LINES_BODY = _CAMERA_WINDOW_SQL + """,
 listed AS (
   SELECT camera_id,
     string_agg(CASE WHEN avg_pics > 0 AND rank <= 100
@@ -118,7 +118,10 @@ listed AS (
 SELECT camera_id, CAST(camera_id AS VARCHAR) || '|' || coalesce(body, '')
        || repeat('00000000-0000-0000-0000-000000000000:0,', CAST(100 - n AS INTEGER)) AS line
 FROM listed
-""")
+"""
+
+# DuckDB prints 2.0 for a FLOAT where the report wants 2; the regex drops a trailing .0.
+CAMERA_REPORT_LINES_SQL = with_upload_rows(CAMERA_LINES_BODY)
 
 
 def camera_top100_changes(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:

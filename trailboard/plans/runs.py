@@ -173,7 +173,10 @@ def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("ever_committed", F.lit(True))
     )
     rows = history.join(done, ["job", "log_date"], "left")
-    count_of = lambda s: F.count(F.when(F.col("status") == s, 1)).alias(s)
+
+    def count_of(status: str):
+        return F.count(F.when(F.col("status") == status, 1)).alias(status)
+
     return rows.groupBy("job", "as_of").agg(
         count_of("committed"),
         count_of("failed"),

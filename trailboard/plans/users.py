@@ -78,10 +78,12 @@ def user_report_lines(spark: SparkSession, folder: str, as_of: dt.date | str | N
     return report.user_lines(topk.user_window_top(sums))
 
 
-USER_REPORT_LINES_SQL = with_upload_rows(_USER_WINDOW_SQL + """
+USER_LINES_BODY = _USER_WINDOW_SQL + """
 SELECT user_id, user_id || '|' || string_agg(session_id || ':' || CAST(nb_pics AS VARCHAR) || ',', '' ORDER BY rank) AS line
 FROM top GROUP BY user_id
-""")
+"""
+
+USER_REPORT_LINES_SQL = with_upload_rows(USER_LINES_BODY)
 
 
 def user_top10_changes(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:

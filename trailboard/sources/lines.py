@@ -117,6 +117,11 @@ def session_log(
     return typed_rows(classify(lines_of(tables, files.select("file_id", "log_date"))))
 
 
+def rows_of_files(tables: LogTables, files: DataFrame) -> DataFrame:
+    """Typed upload rows of an explicit file list ``(file_id, log_date)``."""
+    return typed_rows(classify(lines_of(tables, files.select("file_id", "log_date"))))
+
+
 def rejected_lines(tables: LogTables, known_at: dt.datetime | None = None) -> DataFrame:
     files = dated_files(tables.log_files, known_at).select("file_id", "log_date")
     return rejected(classify(lines_of(tables, files)))
@@ -126,16 +131,23 @@ def rejected_lines(tables: LogTables, known_at: dt.datetime | None = None) -> Da
 # queries' reference SQL starts with these common table expressions:
 # eff_files (effective delivery per path), dated_files (those with a log date),
 # classified_lines (split, checked lines) and upload_rows (typed valid rows).
-UPLOAD_ROWS_SQL = r"""
-eff_files AS (
+# Effective delivery per path, with the log date of correctly named files.
+EFFECTIVE_FILES_SQL = r"""
+named_files AS (
   SELECT file_id, file_path, arrived_at,
     CASE WHEN regexp_full_match(regexp_extract(file_path, '[^/]*$'), 'safari-sessions-[0-9]{8}\.log')
          THEN CAST(try_strptime(substr(regexp_extract(file_path, '[^/]*$'), 17, 8), '%Y%m%d') AS DATE)
     END AS log_date
+  FROM log_files),
+eff_files AS (
+  SELECT file_id, file_path, arrived_at, log_date
   FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY arrived_at DESC, file_id DESC) AS rn
-        FROM log_files)
+        FROM named_files)
   WHERE rn = 1
-),
+)
+"""
+
+UPLOAD_ROWS_SQL = r"""
 dated_files AS (SELECT * FROM eff_files WHERE log_date IS NOT NULL),
 split_lines AS (
   SELECT l.file_id, l.line_no, l.line, d.log_date,
@@ -181,6 +193,14 @@ today AS (SELECT max(log_date) AS as_of FROM dated_files)
 """
 
 
-def with_upload_rows(body: str) -> str:
-    """A complete DuckDB query: the shared expressions above, then ``body``."""
-    return "WITH " + UPLOAD_ROWS_SQL.strip() + ",\n" + body.strip()
+def with_upload_rows(body: str, effective_files: str = EFFECTIVE_FILES_SQL, today: str | None = None) -> str:
+    """A complete DuckDB query: the shared expressions above, then ``body``.
+
+    ``effective_files`` may replace the rule that picks each path's
+    delivery (it must define ``eff_files``); ``today`` may replace the
+    definition of ``today(as_of)``.
+    """
+    rows = UPLOAD_ROWS_SQL.strip()
+    if today is not None:
+        rows = rows[: rows.index("today AS (")] + "today AS (" + today + ")"
+    return "WITH " + effective_files.strip() + ",\n" + rows + ",\n" + body.strip()
