@@ -38,26 +38,39 @@ REASONS = ("field_count", "user_id", "session_id", "camera_id", "nb_pics")
 
 
 def split_fields(line: Column) -> Column:
-    """ARRAY<STRING> of the CSV fields of ``line``, outer quotes removed."""
-    raw = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
+    """ARRAY<STRING> of the raw CSV fields of ``line`` (quotes still on; see :func:`field`).
+
+    Lines without a double quote take the plain ``split`` path; only quoted
+    lines need the quote-aware pattern.
+    """
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
         F.regexp_extract_all(line, F.lit(_CSV_FIELD), 0)
     )
-    return F.transform(raw, _unquote)
 
 
-def _unquote(field: Column) -> Column:
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+def field(fields: Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a split line with its outer quotes removed; null if absent.
+
+    Only the four fields of a row are ever unquoted, one by one, which keeps
+    the whole parse in generated code (no per-element lambda).
+    """
+    return _unquote(F.get(fields, index))
+
 
+def _unquote(value: Column) -> Column:
+    quoted = (F.length(value) >= 2) & value.startswith('"') & value.endswith('"')
+    inner = F.regexp_replace(F.substring(value, 2, F.length(value) - 2), '""', '"')
+    return F.when(quoted, inner).otherwise(value)
 
-def is_uuid(field: Column) -> Column:
-    return F.coalesce(field.rlike(UUID_PATTERN), F.lit(False))
 
+def is_uuid(value: Column) -> Column:
+    return F.coalesce(value.rlike(UUID_PATTERN), F.lit(False))
 
-def canonical_uuid(field: Column) -> Column:
+
+def canonical_uuid(value: Column) -> Column:
     """Lower-case hyphenated form of a field that passed :func:`is_uuid`."""
-    hex32 = F.lower(F.regexp_replace(F.regexp_replace(field, r"^urn:uuid:", ""), "-", ""))
+    bare = F.when(value.startswith("urn:uuid:"), F.substring(value, 10, 64)).otherwise(value)
+    hex32 = F.lower(F.replace(bare, F.lit("-"), F.lit("")))
     return F.concat_ws(
         "-",
         F.substring(hex32, 1, 8),
@@ -68,28 +81,35 @@ def canonical_uuid(field: Column) -> Column:
     )
 
 
-def _digits(field: Column) -> Column:
+def _digits(value: Column) -> Column:
     # Leading zeros are legal ("007"); drop them so the value check never overflows.
-    return F.regexp_replace(F.regexp_replace(field, r"^\+", ""), r"^0+(?=[0-9])", "")
+    unsigned = F.when(value.startswith("+"), F.substring(value, 2, 1 << 30)).otherwise(value)
+    stripped = F.ltrim(unsigned, F.lit("0"))
+    return F.when(stripped == "", F.lit("0")).otherwise(stripped)
 
 
-def is_small_int(field: Column) -> Column:
-    digits = _digits(field)
-    ok = field.rlike(SMALL_INT_PATTERN) & (F.length(digits) <= 3)
+def is_small_int(value: Column) -> Column:
+    digits = _digits(value)
+    ok = value.rlike(SMALL_INT_PATTERN) & (F.length(digits) <= 3)
     return F.coalesce(ok & (digits.try_cast("int") <= 255), F.lit(False))
 
 
-def small_int(field: Column) -> Column:
+def small_int(value: Column) -> Column:
     """SMALLINT value of a field that passed :func:`is_small_int`."""
-    return _digits(field).try_cast("smallint")
+    return _digits(value).try_cast("smallint")
+
 
+def reject_reason(fields: Column, unquoted: list[Column] | None = None) -> Column:
+    """First failing check of a split line, or null for a valid row.
 
-def reject_reason(fields: Column) -> Column:
-    """First failing check of a split line, or null for a valid row."""
+    ``unquoted`` may pass the four fields already unquoted (as columns), which
+    keeps the expression small.
+    """
+    f = unquoted if unquoted is not None else [field(fields, i) for i in range(4)]
     return (
         F.when(F.size(fields) != 4, F.lit("field_count"))
-        .when(~is_uuid(fields[0]), F.lit("user_id"))
-        .when(~is_uuid(fields[1]), F.lit("session_id"))
-        .when(~is_small_int(fields[2]), F.lit("camera_id"))
-        .when(~is_small_int(fields[3]), F.lit("nb_pics"))
+        .when(~is_uuid(f[0]), F.lit("user_id"))
+        .when(~is_uuid(f[1]), F.lit("session_id"))
+        .when(~is_small_int(f[2]), F.lit("camera_id"))
+        .when(~is_small_int(f[3]), F.lit("nb_pics"))
     )

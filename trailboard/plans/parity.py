@@ -39,7 +39,7 @@ def parity_rows(tables: LogTables, dates: list[dt.date]) -> DataFrame:
     first = (
         classified.where(~F.col("is_empty"))
         .groupBy("file_id")
-        .agg(F.min_by(F.size("fields"), F.col("line_no")).alias("first_width"))
+        .agg(F.min_by(F.col("n_fields"), F.col("line_no")).alias("first_width"))
     )
     bad_files = first.where(F.col("first_width") != 4).select("file_id")
     return typed_rows(classified).join(bad_files, "file_id", "left_anti")

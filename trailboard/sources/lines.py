@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 
 from trailboard.functions.fields import (
     canonical_uuid,
+    field,
     reject_reason,
     small_int,
     split_fields,
@@ -66,31 +67,46 @@ def lines_of(tables: LogTables, files: DataFrame) -> DataFrame:
     ``files`` must hold ``file_id``. The scan keeps only the four line
     columns, and the file list is broadcast when it is provably small.
     """
-    lines = tables.log_lines.select("file_id", "line_no", "line")
+    lines = tables.spread(tables.log_lines.select("file_id", "line_no", "line"))
     return lines.join(tables.small_file_list(files), "file_id")
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Add ``is_empty``, ``reason`` (null for a valid row) and the split ``fields``."""
-    return lines.withColumn("fields", split_fields(F.col("line"))).select(
-        "*",
-        (F.col("line") == "").alias("is_empty"),
-        F.when(F.col("line") != "", reject_reason(F.col("fields"))).alias("reason"),
+    """Add the parse of each line: ``is_empty``, ``n_fields``, ``reason`` (null for a
+    valid row) and the typed fields (meaningful only where ``reason`` is null).
+
+    The split is materialised once, and the checks and conversions on it are
+    produced by a one-row generator (``explode``). Catalyst cannot substitute
+    a generator's output into a pushed-down filter or another projection, so
+    the parse runs once per line, after any repartitioning, and its generated
+    code stays small enough to compile.
+    """
+    line = F.col("line")
+    split = lines.select("*", split_fields(line).alias("_fields"))
+    unquoted = split.select(
+        *lines.columns,
+        "_fields",
+        *[field(F.col("_fields"), i).alias(f"_f{i}") for i in range(4)],
+    )
+    f = F.col("_fields")
+    parse = F.struct(
+        (line == "").alias("is_empty"),
+        F.size(f).alias("n_fields"),
+        F.when(line != "", reject_reason(f, [F.col(f"_f{i}") for i in range(4)])).alias("reason"),
+        canonical_uuid(F.col("_f0")).alias("user_id"),
+        canonical_uuid(F.col("_f1")).alias("session_id"),
+        small_int(F.col("_f2")).alias("camera_id"),
+        small_int(F.col("_f3")).alias("nb_pics"),
+    )
+    return unquoted.select(*lines.columns, F.explode(F.array(parse)).alias("_parse")).select(
+        *lines.columns, "_parse.*"
     )
 
 
 def typed_rows(classified: DataFrame, *keep: str) -> DataFrame:
     """Valid lines as typed upload rows; ``keep`` names extra columns to carry along."""
-    f = F.col("fields")
     return classified.where(~F.col("is_empty") & F.col("reason").isNull()).select(
-        "log_date",
-        "file_id",
-        "line_no",
-        canonical_uuid(f[0]).alias("user_id"),
-        canonical_uuid(f[1]).alias("session_id"),
-        small_int(f[2]).alias("camera_id"),
-        small_int(f[3]).alias("nb_pics"),
-        *keep,
+        "log_date", "file_id", "line_no", "user_id", "session_id", "camera_id", "nb_pics", *keep
     )
 
 

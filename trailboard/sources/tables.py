@@ -71,6 +71,7 @@ class LogTables:
     log_lines: DataFrame
     run_history: DataFrame
     _file_rows: int | None = field(default=None, repr=False)
+    _line_splits: int | None = field(default=None, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogTables":
@@ -88,6 +89,18 @@ class LogTables:
             self._file_rows = self.log_files.count()
         return self._file_rows
 
+    def spread(self, lines: DataFrame) -> DataFrame:
+        """``lines`` spread over all cores when the scan yields fewer tasks than cores.
+
+        A large input already has many more splits than cores and is left
+        alone (no shuffle); a small table stored in one row group would
+        otherwise be parsed by a single task.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if self._line_splits is None:
+            self._line_splits = self.log_lines.rdd.getNumPartitions()
+        return lines.repartition(cores) if self._line_splits < cores else lines
+
     def small_file_list(self, files: DataFrame) -> DataFrame:
         """``files`` with a broadcast hint when the delivered-file count proves it small."""
         return F.broadcast(files) if self.file_rows() <= MAX_BROADCAST_FILES else files
