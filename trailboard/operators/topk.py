@@ -71,6 +71,49 @@ def camera_window_rank(
     return _ranked(entries, [*keys, "camera_id"], camera_window_order(as_of), k)
 
 
+def rank_all_few_keys(entries: DataFrame, keys: list[str], order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Full ``row_number`` per key (column ``rank``) that stays balanced when one key holds most rows.
+
+    ``Window.partitionBy(key)`` would sort all entries of a key in one task.
+    Instead the entries are range-partitioned on (key, order) and sorted
+    within each slice, so a hot key is spread over many contiguous slices.
+    ``monotonically_increasing_id`` then numbers the rows of each slice in
+    that order. The slices are checkpointed once (to the shared checkpoint
+    folder), so the two reads below see the same slices even if an executor
+    is lost. A row's rank is its position within its slice's run of the key
+    plus the rows of that key in earlier slices; that offset table has one
+    row per (slice, key), which with few keys (camera ids are 0..255) is
+    small and broadcast. The order must be total for ranks to be
+    deterministic.
+    """
+    spark = entries.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [*[F.col(k) for k in keys], *order]
+    sliced = (
+        entries.repartitionByRange(n, *sort)
+        .sortWithinPartitions(*sort)
+        .select("*", F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_pos"))
+        .checkpoint()
+    )
+    runs = sliced.groupBy("_slice", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(
+        "_slice", *keys, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return (
+        sliced.join(F.broadcast(offsets), ["_slice", *keys])
+        .withColumn("rank", (F.col("_pos") - F.col("_first") + 1 + F.col("_offset")).cast("long"))
+        .drop("_slice", "_pos", "_first", "_offset")
+    )
+
+
+def camera_window_rank_all(entries: DataFrame, as_of: dt.date | Column) -> DataFrame:
+    """Every window entry ranked per camera (see :func:`rank_all_few_keys`)."""
+    return rank_all_few_keys(entries, ["camera_id"], camera_window_order(as_of))
+
+
 def camera_window_top(entries: DataFrame, as_of: dt.date, k: int = CAMERA_K) -> DataFrame:
     """Per camera, the first k entries with a positive average (bag union of the days)."""
     positive = entries.where(F.col("avg_pics") > 0)

@@ -82,7 +82,7 @@ SELECT camera_id, CAST(rank AS INTEGER) AS rank, log_date, session_id, avg_pics
 def camera_window_ranking_full(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Every window entry with its rank, zeros included, and whether the report lists it."""
     day, entries = camera_window_entries(spark, folder, as_of)
-    ranked = topk.camera_window_rank(entries, day)
+    ranked = topk.camera_window_rank_all(entries, day)
     return ranked.select(
         "camera_id",
         "log_date",

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailboard.functions.dates import window_dates
@@ -46,11 +46,19 @@ def parity_rows(tables: LogTables, dates: list[dt.date]) -> DataFrame:
 
 
 def _without_greatest_user(df: DataFrame, keys: list[str]) -> DataFrame:
-    greatest = F.max("user_id").over(Window.partitionBy(*keys)) if keys else None
-    if greatest is None:
-        top = df.agg(F.max("user_id").alias("greatest"))
-        return df.join(top, F.col("user_id") == F.col("greatest"), "left_anti")
-    return df.withColumn("greatest", greatest).where(F.col("user_id") != F.col("greatest")).drop("greatest")
+    """``df`` without the rows of the greatest user_id per ``keys`` (or overall).
+
+    The greatest id is a grouped ``max`` (aggregated partially in every task),
+    giving one row per key; ``keys`` are log dates here, so that result is
+    bounded by the window length and is broadcast. No task ever sees more
+    than its own share of users.
+    """
+    greatest = df.groupBy(*keys).agg(F.max("user_id").alias("_greatest"))
+    greatest = greatest.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "_greatest")
+    cond = F.col("user_id") == F.col("_greatest")
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_g_{k}"))
+    return df.join(F.broadcast(greatest), cond, "left_anti")
 
 
 def parity_reports(tables: LogTables, as_of: dt.date) -> DataFrame:

@@ -63,7 +63,14 @@ MANIFEST_SCHEMA = StructType(
     ]
 )
 
-TABLES = {"camera_top100": ("camera_daily", CAMERA_DAILY_SCHEMA), "user_top10": ("user_daily", USER_DAILY_SCHEMA)}
+# Per job: folder, schema, and whether a day's rows are gathered into one file.
+# A camera day holds at most 256 x 100 rows, so one file per day is cheap and
+# makes later reads fast; a user day holds up to 10 rows per user and grows
+# with the data, so it is written straight from the tasks that ranked it.
+TABLES = {
+    "camera_top100": ("camera_daily", CAMERA_DAILY_SCHEMA, True),
+    "user_top10": ("user_daily", USER_DAILY_SCHEMA, False),
+}
 
 
 class SummaryStore:
@@ -72,7 +79,7 @@ class SummaryStore:
         self.root = root
 
     def _table(self, job: str) -> tuple[str, StructType]:
-        folder, schema = TABLES[job]
+        folder, schema, _ = TABLES[job]
         return os.path.join(self.root, folder), schema
 
     @property
@@ -93,7 +100,7 @@ class SummaryStore:
             return
         path, schema = self._table(job)
         rows = summary.where(F.col("log_date").isin(dates)).select(*schema.fieldNames())
-        overwrite_partitions(rows, path, ["log_date"], self._dates_frame(dates), cluster=True)
+        overwrite_partitions(rows, path, ["log_date"], self._dates_frame(dates), cluster=TABLES[job][2])
         self.record(job, dates, committed_at)
 
     def record(self, job: str, dates, committed_at: DataFrame | None = None) -> None:
