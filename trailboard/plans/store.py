@@ -123,6 +123,8 @@ class SummaryStore:
 
     def processed(self, job: str) -> list[dt.date]:
         """Dates of ``job`` with a committed summary (the manifest is one small row per run date)."""
+        if not path_exists(self.spark, self.manifest_path):
+            return []
         rows = self.manifest().where(F.col("job") == job).select("log_date").distinct().collect()
         return sorted(r[0] for r in rows)
 
