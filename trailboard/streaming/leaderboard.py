@@ -16,8 +16,8 @@ Each micro-batch (``foreachBatch``):
    from all versions seen so far and recomputes those dates' daily summaries
    and line counts from the partials of effective files only.
 
-Every table written by a batch is partitioned by ``batch_id`` and that
-partition is overwritten, so a batch replayed after a crash rewrites the
+Every table written by a batch is partitioned by ``log_date`` and
+``batch_id``, and the batch's partitions are overwritten, so a batch replayed after a crash rewrites the
 same rows instead of adding them again; partials are read only from the
 first batch that saw each file. Together with the stream checkpoint this
 means a restart never counts a file twice. Because "effective" is decided
@@ -137,7 +137,15 @@ class StreamState:
 
 
 def _write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
-    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"], cluster=False)
+    """Write one micro-batch's rows into partitions (log_date, batch_id).
+
+    A replayed batch overwrites exactly its own partitions; refreshing a date
+    reads only that date's partitions, so the work per batch does not grow
+    with the number of batches already processed.
+    """
+    overwrite_partitions(
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["log_date", "batch_id"], cluster=False
+    )
 
 
 def _process_batch(state: StreamState, batch: DataFrame, batch_id: int) -> None:
