@@ -4,10 +4,9 @@ Upload nodes drop headerless text files named ``safari-sessions-YYYYMMDD.log``
 into a folder tree (e.g. ``inbox/<node>/``). This source turns such a tree
 into the same two tables the rest of the library reads:
 
-* ``log_files``: one row per file, from a distributed listing (the
-  ``binaryFile`` source without its content column reads no file bytes);
-  ``arrived_at`` is the file's modification time and ``file_id`` a hash of
-  (path, modification time), so a re-delivered path is a new version;
+* ``log_files``: one row per file, empty files included; ``file_path`` is
+  the path without scheme, ``arrived_at`` the modification time and
+  ``file_id`` a hash of both, so a re-delivered path is a new version;
 * ``log_lines``: one row per text line (``\\n``, ``\\r\\n`` or ``\\r``), with its
   1-based ``line_no`` in the file.
 
