@@ -13,7 +13,7 @@ from builders import Tables, day, line, uid
 from trailboard.functions.fields import NIL_UUID
 from trailboard.functions.text import float_text
 from trailboard.operators import topk
-from trailboard.plans import camera, users
+from trailboard.plans import activity, camera, users
 
 AS_OF = day(7)
 PAD = f"{NIL_UUID}:0,"
@@ -145,3 +145,12 @@ def test_daily_top_keeps_first_sessions_on_ties(spark):
     top = topk.camera_daily_top(df).orderBy("rank").collect()
     assert [r.session_id for r in top] == [s(i) for i in range(100)]
     assert [r.rank for r in top] == list(range(1, 101))
+
+
+def test_session_of_nil_uploads_only_has_no_players(spark):
+    t = Tables()
+    t.day_file(day(1), [line(NIL_UUID, s(1), 1, 1)] + [line(u(k), s(2), 1, 1) for k in range(10)]
+               + [line(NIL_UUID, s(2), 1, 1), line(u(0), s(3), 1, 1)])
+    folder = t.write(spark)
+    got = {r.session_id: r.players for r in activity.sessions_unexpected_size(spark, folder).collect()}
+    assert got == {s(1): 0, s(3): 1}

@@ -98,8 +98,10 @@ FROM upload_rows GROUP BY ALL
 
 def sessions_unexpected_size(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of a day whose distinct non-nil players are not the expected ten."""
-    rows = agg.without_nil_user(session_log(load(spark, folder)))
-    players = rows.groupBy("log_date", "session_id").agg(F.count_distinct("user_id").alias("players"))
+    rows = session_log(load(spark, folder))
+    # Counted over all rows, so a session whose only uploads come from the nil user shows 0 players.
+    real_user = F.when(F.col("user_id") != NIL_UUID, F.col("user_id"))
+    players = rows.groupBy("log_date", "session_id").agg(F.count_distinct(real_user).alias("players"))
     return players.where(F.col("players") != 10)
 
 
