@@ -130,22 +130,39 @@ def camera_top100_changes(spark: SparkSession, folder: str, as_of: dt.date | str
     day = resolve_as_of(tables, as_of)
     rows = window_rows(tables, day, days=8)
     entries = agg.camera_session_avg(rows).select("camera_id", "log_date", "session_id", "avg_pics")
-    before_day = day - dt.timedelta(days=1)
-    before = topk.camera_window_top(
-        entries.where(F.col("log_date").between(before_day - dt.timedelta(days=6), before_day)), before_day
+    tagged = in_windows(entries.where(F.col("avg_pics") > 0), [day - dt.timedelta(days=1), day])
+    top = topk.camera_window_rank(tagged, F.col("as_of"), topk.CAMERA_K, keys=("as_of",))
+    return window_changes(top, ["camera_id", "log_date", "session_id"], day)
+
+
+def in_windows(entries: DataFrame, days: list[dt.date], length: int = 7) -> DataFrame:
+    """``entries`` with an ``as_of`` column, one copy per given window day whose window holds the entry.
+
+    Ranking several windows then takes one scan and one aggregation of the
+    input instead of one per window.
+    """
+    first = F.lit(length - 1)
+    holding = F.filter(
+        F.array(*[F.lit(d) for d in days]),
+        lambda d: F.col("log_date").between(F.date_sub(d, first), d),
     )
-    after = topk.camera_window_top(entries.where(F.col("log_date") >= day - dt.timedelta(days=6)), day)
-    return _changes(before, after, ["camera_id", "log_date", "session_id"])
+    return entries.withColumn("as_of", F.explode(holding))
 
 
-def _changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
-    a = before.select(*key, F.col("rank").alias("rank_a"))
-    b = after.select(*key, F.col("rank").alias("rank_b"))
-    both = a.join(b, key, "full_outer").where(F.col("rank_a").isNull() | F.col("rank_b").isNull())
-    return both.select(
+def window_changes(ranked: DataFrame, key: list[str], day: dt.date) -> DataFrame:
+    """Entries ranked in exactly one of two windows: 'entered' (only in ``day``'s) or 'left'.
+
+    ``ranked`` holds the kept entries of both windows, tagged by ``as_of``;
+    an entry is unique within a window, so a grouped count of 1 marks a
+    change and its only row gives the rank. No join is needed.
+    """
+    grouped = ranked.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("as_of").alias("_as_of"), F.min("rank").alias("_rank")
+    )
+    return grouped.where(F.col("_n") == 1).select(
         *key,
-        F.when(F.col("rank_b").isNotNull(), F.lit("entered")).otherwise(F.lit("left")).alias("change"),
-        F.coalesce("rank_b", "rank_a").cast("int").alias("rank"),
+        F.when(F.col("_as_of") == F.lit(day), F.lit("entered")).otherwise(F.lit("left")).alias("change"),
+        F.col("_rank").cast("int").alias("rank"),
     )
 
 

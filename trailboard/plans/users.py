@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trailboard.operators import aggregates as agg
 from trailboard.operators import report, topk
-from trailboard.plans.camera import _changes
+from trailboard.plans.camera import in_windows, window_changes
 from trailboard.plans.context import load, resolve_as_of, window_rows
 from trailboard.sources.lines import session_log, with_upload_rows
 
@@ -89,10 +89,9 @@ USER_REPORT_LINES_SQL = with_upload_rows(USER_LINES_BODY)
 def user_top10_changes(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
     """(user, session, sum) entries that entered or left a user's top 10 from as_of - 1 to as_of."""
     day, sums = user_window_sums(spark, folder, as_of, days=8)
-    before_day = day - dt.timedelta(days=1)
-    before = topk.user_window_top(sums.where(F.col("log_date") <= F.lit(before_day)))
-    after = topk.user_window_top(sums.where(F.col("log_date") >= F.lit(day - dt.timedelta(days=6))))
-    return _changes(before, after, ["user_id", "session_id", "nb_pics"])
+    tagged = in_windows(sums, [day - dt.timedelta(days=1), day])
+    top = topk.user_window_top(tagged, topk.USER_K, keys=("as_of",))
+    return window_changes(top, ["user_id", "session_id", "nb_pics"], day)
 
 
 USER_TOP10_CHANGES_SQL = with_upload_rows(f"""
@@ -244,14 +243,17 @@ SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY nb_pics DESC, log_date, u
 def heavy_users(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 users with the most uploads over the whole input, with their share of all rows."""
     rows = session_log(load(spark, folder))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    # The per-user counts (one row per user, far fewer than lines) are written once to the
+    # checkpoint folder, so the lines are parsed once for both the ranking and the total.
+    per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("uploads")).checkpoint()
+    total = per_user.select(F.sum("uploads")).first()[0] or 0
     order = [F.col("uploads").desc(), F.col("user_id")]
-    top = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("uploads")).orderBy(*order).limit(20)
+    top = per_user.orderBy(*order).limit(20)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "user_id",
         "uploads",
-        (F.col("uploads") / total).alias("share"),
+        (F.col("uploads") / F.lit(total)).alias("share"),
     )
 
 

@@ -94,12 +94,17 @@ class LogTables:
 
         A large input already has many more splits than cores and is left
         alone (no shuffle); a small table stored in one row group would
-        otherwise be parsed by a single task.
+        otherwise be parsed by a single task. The spread is a range split on
+        (file_id, line_no): tasks stay balanced even when one file holds most
+        lines, and each task holds a contiguous run of files, so a write
+        partitioned by log date opens few files per task.
         """
         cores = self.spark.sparkContext.defaultParallelism
         if self._line_splits is None:
             self._line_splits = self.log_lines.rdd.getNumPartitions()
-        return lines.repartition(cores) if self._line_splits < cores else lines
+        if self._line_splits >= cores:
+            return lines
+        return lines.repartitionByRange(cores, "file_id", "line_no")
 
     def small_file_list(self, files: DataFrame) -> DataFrame:
         """``files`` with a broadcast hint when the delivered-file count proves it small."""
