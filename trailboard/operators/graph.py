@@ -82,7 +82,13 @@ def session_members(rows: DataFrame) -> DataFrame:
 
 
 def players_together(members: DataFrame, block_size: int = 512) -> DataFrame:
-    """Unordered user pairs (user_a < user_b) sharing sessions, with the number of shared sessions."""
+    """Unordered user pairs (user_a < user_b) sharing sessions, with the number of shared sessions.
+
+    ``members`` feeds the session sizes and both sides of the block join, so it
+    is checkpointed once (to the shared checkpoint folder) instead of being
+    recomputed from the logs for each use.
+    """
+    members = members.checkpoint()
     sizes = members.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_size))).cast("int")
     placed = members.join(sizes, "session_id").select(

@@ -64,7 +64,9 @@ def _without_greatest_user(df: DataFrame, keys: list[str]) -> DataFrame:
 def parity_reports(tables: LogTables, as_of: dt.date) -> DataFrame:
     """(report, key, line) for the camera and user reports of ``as_of``."""
     window = window_dates(as_of)
-    rows = parity_rows(tables, window)
+    # Both reports and the greatest-user filters read these rows; they are
+    # checkpointed once so the window's lines are parsed a single time.
+    rows = parity_rows(tables, window).checkpoint()
     camera = report.camera_lines(
         agg.camera_session_avg(rows).select("camera_id", "log_date", "session_id", "avg_pics"), as_of
     ).select(F.lit("camera").alias("report"), F.col("camera_id").cast("string").alias("key"), "line")
