@@ -32,5 +32,7 @@ def test_aggregates_combine_before_the_shuffle(spark, folder):
 def test_line_scan_reads_only_needed_columns_and_broadcasts_the_file_list(spark, folder):
     plan = plan_of(users.user_session_sum(spark, folder))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "log_lines" in line]
-    assert scans and all("ReadSchema: struct<file_id:bigint,line:string>" in line for line in scans)
+    # line_no is read only to spread a table with fewer splits than cores; line_id never.
+    allowed = ("ReadSchema: struct<file_id:bigint,line:string>", "ReadSchema: struct<file_id:bigint,line_no:int,line:string>")
+    assert scans and all(any(a in line for a in allowed) for line in scans)
     assert "BroadcastExchange" in plan and "BroadcastHashJoin" in plan
