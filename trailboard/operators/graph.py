@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from trailboard.operators.lineage import checkpointed
 
 # The batch function below runs in Python workers; sending this module by value
 # means executors need numpy and pandas but not this package installed.
@@ -88,7 +89,7 @@ def players_together(members: DataFrame, block_size: int = 512) -> DataFrame:
     is checkpointed once (to the shared checkpoint folder) instead of being
     recomputed from the logs for each use.
     """
-    members = members.checkpoint()
+    members = checkpointed(members)
     sizes = members.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_size))).cast("int")
     placed = members.join(sizes, "session_id").select(
@@ -122,7 +123,7 @@ def players_together(members: DataFrame, block_size: int = 512) -> DataFrame:
 def connected_groups(members: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(user_id, group_id, size): group_id is the smallest user id reachable through shared sessions."""
     edges = members.persist()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
+    labels = checkpointed(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
     for _ in range(max_rounds):
         session_label = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("s_label"))
         offered = edges.join(session_label, "session_id").groupBy("user_id").agg(F.min("s_label").alias("offer"))

@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailboard.operators.lineage import checkpointed
+
 CAMERA_K = 100
 USER_K = 10
 
@@ -89,11 +91,10 @@ def rank_all_few_keys(entries: DataFrame, keys: list[str], order: list[Column],
     spark = entries.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [*[F.col(k) for k in keys], *order]
-    sliced = (
+    sliced = checkpointed(
         entries.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .select("*", F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_pos"))
-        .checkpoint()
     )
     runs = sliced.groupBy("_slice", *keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from trailboard.operators.lineage import checkpoint_root
 from trailboard.sources.catalog import dated_files
 from trailboard.sources.lines import session_log
 from trailboard.sources.tables import LogTables
@@ -39,24 +39,6 @@ def window_rows(tables: LogTables, as_of: dt.date, days: int = 7):
     return session_log(tables, dates=dates)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    When the setting is unset and Spark runs in local mode, a fresh local
-    folder is made and set; on a cluster the setting is required, because a
-    machine-local folder is not visible to the executors.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for the summary store")
-    root = tempfile.mkdtemp(prefix="trailboard-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
-
-
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's store and reports, under the checkpoint root."""
     root = checkpoint_root(spark)

@@ -30,6 +30,7 @@ from trailboard.plans.context import load, resolve_as_of
 from trailboard.sources.catalog import dated_files
 from trailboard.sources.lines import classify, lines_of, typed_rows
 from trailboard.sources.tables import LogTables
+from trailboard.operators.lineage import checkpointed
 
 
 def parity_rows(tables: LogTables, dates: list[dt.date]) -> DataFrame:
@@ -66,7 +67,7 @@ def parity_reports(tables: LogTables, as_of: dt.date) -> DataFrame:
     window = window_dates(as_of)
     # Both reports and the greatest-user filters read these rows; they are
     # checkpointed once so the window's lines are parsed a single time.
-    rows = parity_rows(tables, window).checkpoint()
+    rows = checkpointed(parity_rows(tables, window))
     camera = report.camera_lines(
         agg.camera_session_avg(rows).select("camera_id", "log_date", "session_id", "avg_pics"), as_of
     ).select(F.lit("camera").alias("report"), F.col("camera_id").cast("string").alias("key"), "line")

@@ -17,6 +17,7 @@ from trailboard.operators import report, topk
 from trailboard.plans.camera import in_windows, window_changes
 from trailboard.plans.context import load, resolve_as_of, window_rows
 from trailboard.sources.lines import session_log, with_upload_rows
+from trailboard.operators.lineage import checkpointed
 
 _NON_NIL = "user_id <> '00000000-0000-0000-0000-000000000000'"
 
@@ -245,7 +246,7 @@ def heavy_users(spark: SparkSession, folder: str) -> DataFrame:
     rows = session_log(load(spark, folder))
     # The per-user counts (one row per user, far fewer than lines) are written once to the
     # checkpoint folder, so the lines are parsed once for both the ranking and the total.
-    per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("uploads")).checkpoint()
+    per_user = checkpointed(rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("uploads")))
     total = per_user.select(F.sum("uploads")).first()[0] or 0
     order = [F.col("uploads").desc(), F.col("user_id")]
     top = per_user.orderBy(*order).limit(20)
