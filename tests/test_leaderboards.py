@@ -154,3 +154,16 @@ def test_session_of_nil_uploads_only_has_no_players(spark):
     folder = t.write(spark)
     got = {r.session_id: r.players for r in activity.sessions_unexpected_size(spark, folder).collect()}
     assert got == {s(1): 0, s(3): 1}
+
+
+def test_float_text_is_shortest_round_trip(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    n = rng.integers(1, 5000, size=20_000)
+    t = (rng.random(20_000) * rng.choice([1, 3, 10, 255], 20_000) * n).astype(np.int64)
+    df = spark.createDataFrame([(int(a), int(b)) for a, b in zip(t, n)], "t long, n long")
+    floats = df.select((F.col("t") / F.col("n")).cast("float").alias("f")).distinct()
+    got = floats.select("f", float_text(F.col("f")).alias("s")).collect()
+    bad = [(r.f, r.s) for r in got if r.s != np.format_float_positional(np.float32(r.f), unique=True, trim="-")]
+    assert not bad, bad[:5]
