@@ -166,3 +166,13 @@ def test_force_recompute_requires_files(spark, folder):
     cam = got.where("kind = 'camera'").select("camera_id", "rank", "session_id", "avg_pics")
     want = camera.camera_daily_top100(spark, folder).where(F.col("log_date") == day(5))
     assert sorted(cam.collect()) == sorted(want.select("camera_id", "rank", "session_id", "avg_pics").collect())
+
+
+def test_backfill_in_small_passes_equals_one_pass(spark, folder):
+    tables = LogTables.load(spark, folder)
+    out = tempfile.mkdtemp(prefix="run-")
+    one, _ = jobs.backfill(tables, new_store(spark), jobs.CAMERA, day(7), day(8), days_per_pass=7)
+    small, failed = jobs.backfill(tables, new_store(spark), jobs.CAMERA, day(7), day(8), out, days_per_pass=1)
+    assert sorted(small.collect()) == sorted(one.collect()) and not failed
+    written = sorted(n for n in os.listdir(os.path.join(out, "camera_top100")) if n.startswith("as_of="))
+    assert written == ["as_of=2026-12-07", "as_of=2026-12-08"]

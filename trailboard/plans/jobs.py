@@ -156,14 +156,16 @@ def backfill(
     start: dt.date,
     end: dt.date,
     report_dir: str | None = None,
+    days_per_pass: int = 7,
 ) -> tuple[DataFrame, dict[dt.date, list[dt.date]]]:
     """Reports for every as_of in start..end sharing one store; returns (lines, failed days).
 
     A day whose window lacks a log file gets no report and is listed with its
     missing dates; the other days go on. Every needed date is summarised once
-    (in one pass over the lines), and all reports are ranked in one job: each
-    summary row is copied to the up to seven report days whose window holds
-    it, then ranked per (as_of, key).
+    (in one pass over the lines). Reports are ranked ``days_per_pass`` days at
+    a time: each summary row is copied to the report days of the pass whose
+    window holds it, then ranked per (as_of, key), so one shuffle never holds
+    more than that many days' windows however long the backfill is.
     """
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     span = window_dates(start)[:-1] + days
@@ -174,25 +176,42 @@ def backfill(
     good = [d for d in days if d not in failed]
     needed = sorted({w for d in good for w in window_dates(d)})
     summarise(tables, store, job, [d for d in needed if d not in done])
-    entries = store.load(job.name, needed)
-    good_days = F.array(*[F.lit(d) for d in good]) if good else F.array().cast("array<date>")
-    report_days = F.array_intersect(F.sequence(F.col("log_date"), F.date_add("log_date", 6)), good_days)
-    spread = entries.withColumn("as_of", F.explode(report_days))
-    lines = job.lines(spread, F.col("as_of"), ("as_of",))
+    passes = [good[i : i + days_per_pass] for i in range(0, len(good), days_per_pass)] or [[]]
+    parts = []
+    for chunk in passes:
+        lines = _report_lines(store, job, chunk)
+        if report_dir is not None and chunk:
+            _write_backfill_reports(lines, job, report_dir)
+        parts.append(lines)
+    lines = parts[0]
+    for part in parts[1:]:
+        lines = lines.unionByName(part)
     if report_dir is not None:
-        _write_backfill_reports(lines, job, report_dir)
         _write_failed_days(tables.spark, failed, os.path.join(report_dir, f"{job.name}_failed_days"))
     return lines, failed
 
 
+def _report_lines(store: SummaryStore, job: Job, report_days: list[dt.date]) -> DataFrame:
+    """(as_of, key, line) for the given report days, from the stored summaries of their windows."""
+    entries = store.load(job.name, sorted({w for d in report_days for w in window_dates(d)}))
+    wanted = F.array(*[F.lit(d) for d in report_days]) if report_days else F.array().cast("array<date>")
+    holding = F.array_intersect(F.sequence(F.col("log_date"), F.date_add("log_date", 6)), wanted)
+    return job.lines(entries.withColumn("as_of", F.explode(holding)), F.col("as_of"), ("as_of",))
+
+
 def _write_backfill_reports(lines: DataFrame, job: Job, report_dir: str) -> None:
-    """One report folder per as_of (``as_of=YYYY-MM-DD``), lines ascending by key inside it."""
+    """One report folder per as_of (``as_of=YYYY-MM-DD``), lines ascending by key inside it.
+
+    Written with dynamic partition overwrite, so each pass replaces only its
+    own days.
+    """
     out = os.path.join(report_dir, job.report_prefix.rstrip("_"))
     (
         lines.repartitionByRange("as_of", job.key)
         .sortWithinPartitions("as_of", job.key)
         .select("as_of", "line")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of")
         .text(out)
     )
