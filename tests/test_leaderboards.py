@@ -167,3 +167,27 @@ def test_float_text_is_shortest_round_trip(spark):
     got = floats.select("f", float_text(F.col("f")).alias("s")).collect()
     bad = [(r.f, r.s) for r in got if r.s != np.format_float_positional(np.float32(r.f), unique=True, trim="-")]
     assert not bad, bad[:5]
+
+
+def test_parity_differences_show_what_the_fixes_change(spark):
+    from trailboard.plans import parity
+
+    t = Tables()
+    top = "f" * 8 + u(1)[8:]  # the greatest user id: the old tools never wrote it
+    t.day_file(day(7), [line(u(2), s(1), 1, 200), line(u(2), s(1), 1, 100),  # 300 wraps to 44
+                        line(u(3), s(2), 1, 5), line(top, s(2), 1, 1)])
+    t.day_file(day(6), ["#ERR upload aborted by client", line(u(4), s(3), 2, 7)], node="node-001")
+    t.day_file(day(6), [line(u(5), s(4), 1, 1)])
+    for d in range(1, 6):
+        t.day_file(day(d), [line(u(5), s(10 + d), 1, 1)])
+    folder = t.write(spark)
+    diff = {(r.report, r.key): (r.parity_line, r.corrected_line)
+            for r in parity.parity_differences(spark, folder, as_of=day(7)).collect()}
+    assert diff[("user", u(2))] == (f"{u(2)}|{s(1)}:44,", f"{u(2)}|{s(1)}:300,")
+    assert diff[("user", top)] == (None, f"{top}|{s(2)}:1,")
+    assert diff[("user", u(4))] == (None, f"{u(4)}|{s(3)}:7,")
+    assert diff[("camera", "2")][0] is None
+    # Each day's greatest user was already dropped, so u(3) is the last user of the final
+    # report, which the old tools never flushed either; camera 1 saw no rejected file.
+    assert diff[("user", u(3))] == (None, f"{u(3)}|{s(2)}:5,")
+    assert ("camera", "1") not in diff

@@ -33,8 +33,14 @@ from trailboard.sources.tables import LogTables
 from trailboard.operators.lineage import checkpointed
 
 
-def parity_rows(tables: LogTables, dates: list[dt.date]) -> DataFrame:
-    """Upload rows as the old reader produced them: files with a bad first record give none."""
+def flagged_rows(tables: LogTables, dates: list[dt.date]) -> DataFrame:
+    """Upload rows of ``dates`` with ``old_reader_drops``: true for files the old reader gave no rows.
+
+    The old CSV reader took the first record's width as the width of every
+    record, so a file whose first non-empty line does not have four fields
+    gave no rows at all. The per-file first width is a grouped aggregate and
+    the list of such files is bounded by the file count.
+    """
     files = dated_files(tables.log_files).where(F.col("log_date").isin(dates)).select("file_id", "log_date")
     classified = classify(lines_of(tables, files))
     first = (
@@ -42,8 +48,18 @@ def parity_rows(tables: LogTables, dates: list[dt.date]) -> DataFrame:
         .groupBy("file_id")
         .agg(F.min_by(F.col("n_fields"), F.col("line_no")).alias("first_width"))
     )
-    bad_files = first.where(F.col("first_width") != 4).select("file_id")
-    return typed_rows(classified).join(bad_files, "file_id", "left_anti")
+    bad_files = first.where(F.col("first_width") != 4).select("file_id", F.lit(True).alias("_bad"))
+    return (
+        typed_rows(classified)
+        .join(tables.small_file_list(bad_files), "file_id", "left")
+        .withColumn("old_reader_drops", F.coalesce(F.col("_bad"), F.lit(False)))
+        .drop("_bad")
+    )
+
+
+def parity_rows(tables: LogTables, dates: list[dt.date]) -> DataFrame:
+    """Upload rows as the old reader produced them: files with a bad first record give none."""
+    return flagged_rows(tables, dates).where(~F.col("old_reader_drops")).drop("old_reader_drops")
 
 
 def _without_greatest_user(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,12 +78,17 @@ def _without_greatest_user(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(F.broadcast(greatest), cond, "left_anti")
 
 
-def parity_reports(tables: LogTables, as_of: dt.date) -> DataFrame:
-    """(report, key, line) for the camera and user reports of ``as_of``."""
-    window = window_dates(as_of)
-    # Both reports and the greatest-user filters read these rows; they are
-    # checkpointed once so the window's lines are parsed a single time.
-    rows = checkpointed(parity_rows(tables, window))
+def parity_reports(tables: LogTables, as_of: dt.date, rows: DataFrame | None = None) -> DataFrame:
+    """(report, key, line) for the camera and user reports of ``as_of`` as the old tools printed them.
+
+    ``rows`` may pass the window's flagged rows (see :func:`flagged_rows`) when
+    the caller already holds them.
+    """
+    if rows is None:
+        # Both reports and the greatest-user filters read these rows; they are
+        # checkpointed once so the window's lines are parsed a single time.
+        rows = checkpointed(flagged_rows(tables, window_dates(as_of)))
+    rows = rows.where(~F.col("old_reader_drops"))
     camera = report.camera_lines(
         agg.camera_session_avg(rows).select("camera_id", "log_date", "session_id", "avg_pics"), as_of
     ).select(F.lit("camera").alias("report"), F.col("camera_id").cast("string").alias("key"), "line")
@@ -80,7 +101,38 @@ def parity_reports(tables: LogTables, as_of: dt.date) -> DataFrame:
     return camera.unionByName(user)
 
 
+def corrected_reports(rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """(report, key, line) of the corrected jobs from all valid rows of the window."""
+    entries = agg.camera_session_avg(rows).select("camera_id", "log_date", "session_id", "avg_pics")
+    camera = report.camera_lines(entries, as_of).select(
+        F.lit("camera").alias("report"), F.col("camera_id").cast("string").alias("key"), "line"
+    )
+    top = topk.user_window_top(agg.user_session_sum(rows))
+    user = report.user_lines(top).select(F.lit("user").alias("report"), F.col("user_id").alias("key"), "line")
+    return camera.unionByName(user)
+
+
 def reference_parity_reports(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Both reports of ``as_of`` (default: the newest log date) as the old tools printed them."""
     tables = load(spark, folder)
     return parity_reports(tables, resolve_as_of(tables, as_of))
+
+
+def parity_differences(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Report lines that differ between the old tools' output and the corrected jobs, per key.
+
+    One row per (report, key) whose line differs or exists on one side only:
+    the users the old tools dropped, totals that wrapped at 255, and keys of
+    files the old reader rejected whole. The window's lines are parsed once
+    for both sides.
+    """
+    tables = load(spark, folder)
+    day = resolve_as_of(tables, as_of)
+    rows = checkpointed(flagged_rows(tables, window_dates(day)))
+    old = parity_reports(tables, day, rows).select("report", "key", F.col("line").alias("parity_line"))
+    new = corrected_reports(rows.drop("old_reader_drops"), day).select(
+        "report", "key", F.col("line").alias("corrected_line")
+    )
+    return old.join(new, ["report", "key"], "full_outer").where(
+        ~F.col("parity_line").eqNullSafe(F.col("corrected_line"))
+    )
