@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from trailboard.operators.lineage import checkpointed
 
 # The batch function below runs in Python workers; sending this module by value

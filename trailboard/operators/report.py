@@ -76,3 +76,13 @@ def write_report(lines: DataFrame, path: str, key: str, single_file: bool) -> No
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.mode("overwrite").text(path)
+
+
+def read_report(spark, path: str, key: str, key_type: str) -> DataFrame:
+    """(key, line) rows of a written report; the key is the text before the first ``|``.
+
+    Reading the report back is cheaper than ranking again, and returns
+    exactly the lines that were written.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return lines.select(F.substring_index("line", "|", 1).cast(key_type).alias(key), "line")

@@ -9,13 +9,14 @@ views named like the input tables and are used as test oracles.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailboard.operators import aggregates as agg
 from trailboard.operators import report, topk
-from trailboard.plans.context import load, resolve_as_of, window_rows
+from trailboard.plans.context import load, resolve_as_of, run_folder, window_rows
 from trailboard.sources.lines import session_log, with_upload_rows
 
 
@@ -103,7 +104,9 @@ FROM ranked
 def camera_report_lines(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
     """One report line per camera with an entry in the window, padded to 100 pairs."""
     day, entries = camera_window_entries(spark, folder, as_of)
-    return report.camera_lines(entries, day)
+    path = os.path.join(run_folder(spark, "camera-report"), report.report_name(report.CAMERA_REPORT_PREFIX, day))
+    report.write_report(report.camera_lines(entries, day), path, "camera_id", single_file=True)
+    return report.read_report(spark, path, "camera_id", "smallint")
 
 
 # DuckDB prints 2.0 for a FLOAT where the report wants 2; the regex drops a trailing .0.

@@ -93,7 +93,7 @@ def run_job(
     report_dir: str | None = None,
     require_logs: bool = True,
 ) -> DataFrame:
-    """One end-of-day run; returns the report lines (key, line).
+    """One end-of-day run; returns the report lines (key, line), as written when ``report_dir`` is given.
 
     Raises :class:`MissingLogsError` naming every unprocessed window date
     without a log file, before anything is written. With
@@ -109,12 +109,11 @@ def run_job(
             raise MissingLogsError(missing)
         summarise(tables, store, job, [d for d in todo if d in have])
     lines = job.lines(store.load(job.name, window), as_of)
-    if report_dir is not None:
-        report.write_report(
-            lines, os.path.join(report_dir, report.report_name(job.report_prefix, as_of)), job.key,
-            job.single_file_report,
-        )
-    return lines
+    if report_dir is None:
+        return lines
+    path = os.path.join(report_dir, report.report_name(job.report_prefix, as_of))
+    report.write_report(lines, path, job.key, job.single_file_report)
+    return report.read_report(tables.spark, path, job.key, "smallint" if job.key == "camera_id" else "string")
 
 
 def rebuild_committed(tables: LogTables, store: SummaryStore, job: Job) -> list[dt.date]:

@@ -8,16 +8,17 @@ SQL for the same results, used as test oracles.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailboard.operators import aggregates as agg
 from trailboard.operators import report, topk
+from trailboard.operators.lineage import checkpointed
 from trailboard.plans.camera import in_windows, window_changes
-from trailboard.plans.context import load, resolve_as_of, window_rows
+from trailboard.plans.context import load, resolve_as_of, run_folder, window_rows
 from trailboard.sources.lines import session_log, with_upload_rows
-from trailboard.operators.lineage import checkpointed
 
 _NON_NIL = "user_id <> '00000000-0000-0000-0000-000000000000'"
 
@@ -75,8 +76,10 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, session_id, nb_pics FROM top
 
 def user_report_lines(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
     """One report line per user of the window: ``user|session:pics,...,``."""
-    _, sums = user_window_sums(spark, folder, as_of)
-    return report.user_lines(topk.user_window_top(sums))
+    day, sums = user_window_sums(spark, folder, as_of)
+    path = os.path.join(run_folder(spark, "user-report"), report.report_name(report.USER_REPORT_PREFIX, day))
+    report.write_report(report.user_lines(topk.user_window_top(sums)), path, "user_id", single_file=False)
+    return report.read_report(spark, path, "user_id", "string")
 
 
 USER_LINES_BODY = _USER_WINDOW_SQL + """
