@@ -187,9 +187,21 @@ def backfill(
         lines = lines.unionByName(part)
     if report_dir is not None:
         _write_failed_days(tables.spark, failed, os.path.join(report_dir, f"{job.name}_failed_days"))
+        if good:
+            lines = _read_backfill_reports(tables.spark, job, report_dir, good)
     return lines, failed
 
 
+def _read_backfill_reports(spark: SparkSession, job: Job, report_dir: str, days: list[dt.date]) -> DataFrame:
+    """(as_of, key, line) of the written reports of ``days``: exactly what was written, without ranking again."""
+    out = os.path.join(report_dir, job.report_prefix.rstrip("_"))
+    written = spark.read.text(out).select(F.col("as_of").cast("date").alias("as_of"), F.col("value").alias("line"))
+    key_type = "smallint" if job.key == "camera_id" else "string"
+    return written.where(F.col("as_of").isin(days)).select(
+        "as_of", F.substring_index("line", "|", 1).cast(key_type).alias(job.key), "line"
+    )
+
+
 def _report_lines(store: SummaryStore, job: Job, report_days: list[dt.date]) -> DataFrame:
     """(as_of, key, line) for the given report days, from the stored summaries of their windows."""
     entries = store.load(job.name, sorted({w for d in report_days for w in window_dates(d)}))
