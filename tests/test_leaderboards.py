@@ -191,3 +191,16 @@ def test_parity_differences_show_what_the_fixes_change(spark):
     # report, which the old tools never flushed either; camera 1 saw no rejected file.
     assert diff[("user", u(3))] == (None, f"{u(3)}|{s(2)}:5,")
     assert ("camera", "1") not in diff
+
+
+def test_report_line_queries_write_ordered_report_files(spark, folder):
+    cam = camera.camera_report_lines(spark, folder, as_of=AS_OF)
+    files = cam.inputFiles()
+    assert files and all("/camera_top100_20261207.txt/part-" in f for f in files) and len(files) == 1
+    written = [r.value for r in spark.read.text(files[0]).collect()]
+    assert [int(x.split("|")[0]) for x in written] == sorted(int(x.split("|")[0]) for x in written)
+    usr = users.user_report_lines(spark, folder, as_of=AS_OF)
+    parts = sorted(usr.inputFiles())
+    assert parts and all("/user_top_10_20261207.txt/part-" in f for f in parts)
+    in_order = [r.value for p in parts for r in spark.read.text(p).collect()]
+    assert in_order == sorted(in_order) and len(in_order) == usr.count()
