@@ -29,7 +29,7 @@ from trailboard.operators import report, topk
 from trailboard.operators.lineage import checkpointed
 from trailboard.plans.context import load, resolve_as_of
 from trailboard.sources.catalog import dated_files
-from trailboard.sources.lines import classify, lines_of, typed_rows
+from trailboard.sources.lines import classify, lines_of, typed_rows, with_upload_rows
 from trailboard.sources.tables import LogTables
 
 
@@ -136,3 +136,71 @@ def parity_differences(spark: SparkSession, folder: str, as_of=None) -> DataFram
     return old.join(new, ["report", "key"], "full_outer").where(
         ~F.col("parity_line").eqNullSafe(F.col("corrected_line"))
     )
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_NIL = "'00000000-0000-0000-0000-000000000000'"
+
+
+def _camera_lines_sql(src: str, name: str) -> str:
+    """Camera report lines (report, key, line) over the window rows held in ``src``."""
+    return f"""
+{name}_avgs AS (SELECT log_date, camera_id, session_id, CAST(sum(nb_pics) / count(*) AS FLOAT) AS avg_pics
+                FROM {src} GROUP BY ALL),
+{name}_ranked AS (SELECT a.*, row_number() OVER (PARTITION BY camera_id
+                    ORDER BY avg_pics DESC, (log_date = t.as_of) DESC, log_date, session_id) AS rank
+                  FROM {name}_avgs a, today t),
+{name} AS (
+  SELECT 'camera' AS report, CAST(camera_id AS VARCHAR) AS key,
+    CAST(camera_id AS VARCHAR) || '|' || coalesce(string_agg(CASE WHEN avg_pics > 0 AND rank <= 100
+        THEN session_id || ':' || regexp_replace(CAST(avg_pics AS VARCHAR), '\\.0$', '') || ',' END, '' ORDER BY rank), '')
+    || repeat('00000000-0000-0000-0000-000000000000:0,',
+              CAST(100 - count(CASE WHEN avg_pics > 0 AND rank <= 100 THEN 1 END) AS INTEGER)) AS line
+  FROM {name}_ranked GROUP BY camera_id)"""
+
+
+def _user_lines_sql(top: str, name: str) -> str:
+    """User report lines (report, key, line) from ranked entries in ``top``."""
+    return f"""
+{name} AS (SELECT 'user' AS report, user_id AS key,
+             user_id || '|' || string_agg(session_id || ':' || CAST(nb_pics AS VARCHAR) || ',', '' ORDER BY rank) AS line
+           FROM {top} GROUP BY user_id)"""
+
+
+# Window rows; the old reader's view drops files whose first non-empty line has not 4 fields.
+# Old user side: 8-bit sums, each day's greatest user lost, the report's greatest user lost.
+_PARITY_SQL = f"""
+first_width AS (SELECT c.file_id, arg_min(len(c.f), c.line_no) AS w FROM classified_lines c, today t
+                WHERE NOT c.is_empty AND c.log_date BETWEEN t.as_of - 6 AND t.as_of GROUP BY c.file_id),
+rows_all AS (SELECT u.* FROM upload_rows u, today t WHERE u.log_date BETWEEN t.as_of - 6 AND t.as_of),
+rows_old AS (SELECT * FROM rows_all WHERE file_id NOT IN (SELECT file_id FROM first_width WHERE w <> 4)),
+{_camera_lines_sql("rows_old", "old_cam")},
+o_sums AS (SELECT log_date, user_id, session_id, CAST(sum(nb_pics) % 256 AS BIGINT) AS nb_pics FROM rows_old
+           WHERE user_id <> {_NIL} GROUP BY ALL),
+o_kept AS (SELECT s.* FROM o_sums s WHERE s.user_id <> (SELECT max(m.user_id) FROM o_sums m WHERE m.log_date = s.log_date)),
+o_daily AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_date, user_id ORDER BY nb_pics DESC, session_id)
+                           AS rank FROM o_kept) WHERE rank <= 10),
+o_top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY nb_pics DESC, session_id) AS rank
+                         FROM (SELECT DISTINCT user_id, session_id, nb_pics FROM o_daily)) WHERE rank <= 10),
+o_last AS (SELECT * FROM o_top WHERE user_id <> (SELECT max(user_id) FROM o_top)),
+{_user_lines_sql("o_last", "old_usr")},
+old_reports AS (SELECT * FROM old_cam UNION ALL SELECT * FROM old_usr)"""
+
+REFERENCE_PARITY_REPORTS_SQL = with_upload_rows(_PARITY_SQL + """
+SELECT report, key, line FROM old_reports
+""")
+
+PARITY_DIFFERENCES_SQL = with_upload_rows(_PARITY_SQL + f""",
+{_camera_lines_sql("rows_all", "new_cam")},
+c_sums AS (SELECT log_date, user_id, session_id, sum(nb_pics) AS nb_pics FROM rows_all WHERE user_id <> {_NIL} GROUP BY ALL),
+c_top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY nb_pics DESC, session_id) AS rank
+                         FROM (SELECT DISTINCT user_id, session_id, nb_pics FROM c_sums)) WHERE rank <= 10),
+{_user_lines_sql("c_top", "new_usr")},
+new_reports AS (SELECT * FROM new_cam UNION ALL SELECT * FROM new_usr)
+SELECT coalesce(o.report, c.report) AS report, coalesce(o.key, c.key) AS key,
+       o.line AS parity_line, c.line AS corrected_line
+FROM old_reports o FULL OUTER JOIN new_reports c ON o.report = c.report AND o.key = c.key
+WHERE o.line IS DISTINCT FROM c.line
+""")
+
