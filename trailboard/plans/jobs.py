@@ -442,6 +442,20 @@ USER_LEADERBOARD_RESTART_SQL = with_upload_rows(
     USER_LINES_BODY, _files_as_committed(USER_JOB), _last_committing_run(USER_JOB)
 )
 
+def _drift_sql(restart_sql: str, job: str, key: str, lines_body: str) -> str:
+    """Lines of the resumed run next to a full recompute at the same day, where they differ."""
+    full_sql = with_upload_rows(lines_body, today=_last_committing_run(job))
+    return f"""
+SELECT coalesce(a.{key}, b.{key}) AS {key}, a.line AS restart_line, b.line AS full_line
+FROM ({restart_sql}) a FULL OUTER JOIN ({full_sql}) b ON a.{key} = b.{key}
+WHERE a.line IS DISTINCT FROM b.line
+"""
+
+
+CAMERA_RESTART_DRIFT_SQL = _drift_sql(CAMERA_LEADERBOARD_RESTART_SQL, CAMERA_JOB, "camera_id", CAMERA_LINES_BODY)
+USER_RESTART_DRIFT_SQL = _drift_sql(USER_LEADERBOARD_RESTART_SQL, USER_JOB, "user_id", USER_LINES_BODY)
+
+
 # Report days: every date from the first to the last log date whose seven window dates all have a file.
 _GOOD_DAYS_SQL = """
 span AS (SELECT min(log_date) AS lo, max(log_date) AS hi FROM dated_files),
