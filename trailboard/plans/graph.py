@@ -42,3 +42,18 @@ def player_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of users linked through shared sessions: smallest id of the group and its size."""
     rows = agg.without_nil_user(session_log(load(spark, folder)))
     return graph.connected_groups(graph.session_members(rows))
+
+
+# Connected groups by recursive reachability: each user collects the smaller ids that reach it.
+# Quadratic in group size, so it suits small tables only; the Spark query propagates labels instead.
+PLAYER_GROUPS_SQL = with_upload_rows("""
+m AS (SELECT DISTINCT session_id, user_id FROM upload_rows WHERE user_id <> '00000000-0000-0000-0000-000000000000'),
+e AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM m a JOIN m b USING (session_id)),
+reach(u, label) AS (
+  SELECT u, u FROM e WHERE u = v
+  UNION
+  SELECT e.v, r.label FROM reach r JOIN e ON e.u = r.u WHERE r.label < e.v),
+g AS (SELECT u AS user_id, min(label) AS group_id FROM reach GROUP BY u)
+SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS size FROM g
+""").replace("WITH ", "WITH RECURSIVE ", 1)
+
