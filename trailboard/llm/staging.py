@@ -1,0 +1,19 @@
+"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from trailboard.operators.lineage import checkpoint_root
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet and read back, so that later steps read only the columns they use.
+
+    The table stays in the checkpoint folder, as the returned rows may be read at any later time.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
