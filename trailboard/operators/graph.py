@@ -28,6 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailboard.operators.components import connected_components
 from trailboard.operators.lineage import checkpointed
 
 # The batch function below runs in Python workers; sending this module by value
@@ -121,28 +122,11 @@ def players_together(members: DataFrame, block_size: int = 512) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("sessions"))
 
 
-def connected_groups(members: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_groups(members: DataFrame) -> DataFrame:
     """(user_id, group_id, size): group_id is the smallest user id reachable through shared sessions."""
-    edges = members.persist()
-    labels = checkpointed(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
-        session_label = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("s_label"))
-        offered = edges.join(session_label, "session_id").groupBy("user_id").agg(F.min("s_label").alias("offer"))
-        updated = (
-            labels.join(offered, "user_id", "left")
-            .select(
-                "user_id",
-                F.col("label").alias("old"),
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("user_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"player groups did not settle within {max_rounds} rounds")
-    edges.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("user_id", F.col("label").alias("group_id"), "size")
+    first = members.groupBy("session_id").agg(F.min("user_id").alias("a"))
+    links = members.join(first, "session_id").select("a", F.col("user_id").alias("b")).where("a != b").distinct()
+    grouped = connected_components(links).select(F.col("node").alias("user_id"), F.col("component").alias("group_id"))
+    labels = members.select("user_id").distinct().join(grouped, "user_id", "left").withColumn("group_id", F.coalesce("group_id", "user_id"))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "group_id").select("user_id", "group_id", "size")

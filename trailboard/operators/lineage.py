@@ -9,6 +9,7 @@ only in local mode, when it is unset, a fresh local folder is made and set.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +32,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the checkpoint folder and read back from there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` written once as Parquet below the checkpoint folder and read back, and the new table's path.
+
+    Unlike a checkpoint, later steps read only the columns they use. The table stays until the
+    caller passes its path to ``discard``.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a table that ``written`` made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
