@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trailboard.llm.batches import documents, steps, utf8
 from trailboard.llm.rolling import between, prefixes, sliding_minimum, windows
-from trailboard.llm.staging import written
+from trailboard.operators.lineage import written
 
 DEPTH = 200
 #: Bytes of the strings that serve as first digits.
@@ -94,14 +94,14 @@ def _spans(keyed: DataFrame, depth: int) -> DataFrame:
     """For each row with a repeated passage, start and end of its repeated runs of suffixes."""
     runs = _runs(keyed, depth)
     repeated = runs.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
-    runs = written(runs.join(repeated, "digit"))
+    runs, _ = written(runs.join(repeated, "digit"))
     kinds = runs.groupBy("digit", "whole").agg(F.count("*").alias("n"), F.min(F.struct(_ROW, "place")).alias("one"))
     settled = runs.join(kinds.where("n > 1").select("digit", "whole"), ["digit", "whole"]).select(
         _ROW, F.shiftright("place", 8).alias("start"), (F.shiftright("place", 8) + F.col("place").bitwiseAND(255) + depth).alias("end")
     )
     several = kinds.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1").select("digit")
     open_runs = kinds.join(several, "digit").select("one.*").groupBy(_ROW).agg(F.collect_list("place").alias("places"))  # of one text
-    suffixes = written(_suffixes(keyed.select(_ROW, _TEXT).join(open_runs, _ROW), depth))
+    suffixes, _ = written(_suffixes(keyed.select(_ROW, _TEXT).join(open_runs, _ROW), depth))
     equal = suffixes.groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix")
     single = suffixes.join(equal, "suffix").select(_ROW, F.col("at").alias("start"), (F.col("at") + depth).alias("end"))
     return settled.union(single).groupBy(_ROW).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))  # of one text

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailboard.llm.batches import documents
 from trailboard.llm.sequences import Filling, placed
-from trailboard.llm.staging import written
 from trailboard.llm.word_tokens import pieces
+from trailboard.operators.lineage import written
 
 #: Tokens in a sequence.
 CAPACITY = 4096
@@ -65,7 +65,7 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, text: str
 
     Null and empty texts have a single end token; repeated rows are packed as often as they occur.
     """
-    return placed(written(pieces(docs, tokenizer, capacity, text=text, key=key)), lambda counts: least_slack(counts, capacity), key)
+    return placed(written(pieces(docs, tokenizer, capacity, text=text, key=key))[0], lambda counts: least_slack(counts, capacity), key)
 
 
 def document_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

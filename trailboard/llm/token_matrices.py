@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from trailboard.llm.batches import documents
 from trailboard.llm.sequences import Filling, placed
-from trailboard.llm.staging import written
 from trailboard.llm.word_tokens import pieces
+from trailboard.operators.lineage import written
 
 #: Tokens in a sequence.
 CAPACITY = 4096
@@ -95,7 +95,7 @@ def matrices(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, text: st
     documents cut for their length can be put together again without loss. Null and empty texts have a
     single end token.
     """
-    own = placed(written(pieces(docs, tokenizer, capacity, ids=True, text=text, key=key)), lambda counts: best_fit_decreasing(counts, capacity), key)
+    own = placed(written(pieces(docs, tokenizer, capacity, ids=True, text=text, key=key))[0], lambda counts: best_fit_decreasing(counts, capacity), key)
     segment = F.struct("offset", "length", F.col(key).alias("key"), "piece", "start", "ids")
     rows = own.groupBy("sequence_id").agg(F.sort_array(F.collect_list(segment)).alias("own"))  # at most `capacity` tokens
     return rows.select(

@@ -114,7 +114,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
     for seed in (1, 2):
         window = F.transform("words", lambda w, i: F.xxhash64(F.lit(seed), w, F.get("words", i + 1), F.get("words", i + 2)))
         sample = sample.withColumn("least", F.array_min(window)).dropDuplicates(["least"])
-    sample = sample.select("text", "toxic").persist()
+    sample = sample.select("text", "toxic").repartition(labelled.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         size = {row.toxic: row.n for row in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
         if len(size) < 2:
