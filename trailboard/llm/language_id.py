@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 #: Documents of each language that the statistics are taken from, at most.
 TRAINING_DOCS = 2000
 #: Size of the table of code lengths; more languages leave room for fewer distinct bytes.
-TABLE_BYTES = 48 << 20
+TABLE_BYTES = 24 << 20
 #: Code lengths are stored in this fraction of a bit.
 UNIT = 1 / 256
 
@@ -129,9 +129,9 @@ def _ppm(index: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
         total, distinct = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True).astype(np.float32)
         rest = np.where(seen > 0, 0, shorter).sum(1, keepdims=True)
         distinct = np.where(rest > 0, distinct, 0)  # nothing to escape to
-        escape = np.where(total > 0, distinct, 1) / np.maximum(total + distinct, 1)
-        shares = np.where(seen > 0, seen / np.maximum(total + distinct, 1), escape * shorter / np.maximum(rest, 1e-30))
-    return np.maximum(shares, 1e-30)
+        escape = np.where(total > 0, distinct, np.float32(1)) / np.maximum(total + distinct, 1)
+        shares = np.where(seen > 0, seen / np.maximum(total + distinct, 1), escape * shorter / np.maximum(rest, np.float32(1e-30)))
+    return np.maximum(shares, np.float32(1e-30))
 
 
 def predicted(model: LanguageModel, text: Column, spark: SparkSession) -> Column:
