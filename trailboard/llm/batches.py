@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Text that one vectorised step works on; longer documents form a step of their own.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 19
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

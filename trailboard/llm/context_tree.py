@@ -27,9 +27,11 @@ from trailboard.operators.lineage import written
 DEPTH = 5
 END = 10
 #: Slots of the table of decisions, 4 bytes each. More decisions than slots: the more frequent one stays.
-SLOTS = 1 << 24
+SLOTS = 1 << 23
 #: Words frequent enough to be looked up in every task, at most.
 FREQUENT = 200_000
+#: Text in which equal strings are counted or scored once.
+STEP_BYTES = 2 << 20
 _SCALE = 2000.0  # steps of a stored logit
 
 
@@ -181,7 +183,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         data, starts = utf8(batch[0])
-        for row, end in steps(starts):
+        for row, end in steps(starts, STEP_BYTES):
             own = stream(data[starts[row] : starts[end]], starts[row : end + 1] - starts[row])
             for kind, values in ((0, strings(own.data, own.starts)), (1, own.words)):
                 held[kind].append(np.unique(values, return_counts=True))
@@ -239,7 +241,7 @@ def scored(docs: DataFrame, training: DataFrame, text: str = "text", key: str =
         logs = np.append(np.log10(n + 0.5), 0)
         for batch in batches:
             data, starts = utf8(batch[2])
-            for row, end in steps(starts):
+            for row, end in steps(starts, STEP_BYTES):
                 own = stream(data[starts[row] : starts[end]], starts[row : end + 1] - starts[row])
                 distinct, group = np.unique(strings(own.data, own.starts), return_inverse=True)
                 bits = np.add.reduceat(own_tree.log_probability(distinct)[group], own.starts[:-1]) / np.log(10)

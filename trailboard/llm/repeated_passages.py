@@ -7,9 +7,10 @@ leaves with one member is dropped. The digits are hashes of byte strings:
 1. The first digit of a suffix is the least of the hashed strings inside its first ``depth`` bytes.
    It is the same string, at the same distance, in every equal passage, and neighbouring suffixes
    mostly share it, so a run of suffixes is one row. Strings that occur once end here.
-2. The second digit is all that the suffixes of a run cover. Runs that agree in it are repeated as
-   a whole and are settled.
-3. Where runs share the first digit but differ in the second, each single suffix is compared through
+2. Runs that share the digit and agree in all that their suffixes cover are repeated as a whole and
+   are settled. Runs that differ are cut into short blocks, whose digit is what the suffixes of a
+   block have in common; blocks are dropped or settled in the same way.
+3. Where blocks share that digit too but differ as a whole, each single suffix is compared through
    the full depth.
 
 Counts are taken before rows meet, so a passage that a third of all documents share is no burden on
@@ -26,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailboard.llm.batches import documents, steps, utf8
-from trailboard.llm.rolling import between, prefixes, sliding_minimum, windows
+from trailboard.llm.rolling import between, mixed, prefixes, sliding_minimum, windows
 from trailboard.operators.lineage import written
 
 DEPTH = 200
 #: Bytes of the strings that serve as first digits.
 DIGIT = 64
+#: Suffixes of a block, by their distance from the first digit.
+BLOCK = 16
 _ROW, _TEXT = "_row", "_text"
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -39,7 +42,8 @@ _LOW = np.uint64(0xFFFFFFFF)
 def _runs(docs: DataFrame, depth: int) -> DataFrame:
     """Runs of suffixes with a common first digit.
 
-    ``place`` is the position of the first suffix times 256 plus the number of those that follow.
+    ``place`` holds the position of the first suffix and, in its two lowest bytes, how far from it the
+    digit and the last suffix are.
     """
     digit_bytes = min(DIGIT, depth)
 
@@ -63,7 +67,7 @@ def _runs(docs: DataFrame, depth: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch[_ROW].take(pa.array(row + text[new])),
-                        pa.array((first - edges[text[new]]) * 256 + last - first),
+                        pa.array(((first - edges[text[new]]) << 16) + ((least[new] - first) << 8) + last - first),
                         pa.array(digits[least[new]].view(np.int64)),
                         pa.array(between(sums, first, last + depth).view(np.int64)),
                     ],
@@ -73,15 +77,44 @@ def _runs(docs: DataFrame, depth: int) -> DataFrame:
     return docs.select(_ROW, _TEXT).mapInArrow(find, f"{_ROW} long, place long, digit long, whole long")
 
 
+def _blocks(texts: DataFrame, depth: int) -> DataFrame:
+    """The runs at ``places`` cut into blocks, as rows like those of ``_runs``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text, places in zip(batch[_ROW], batch[_TEXT], batch["places"], strict=True):
+                sums, places = prefixes(np.frombuffer(text.as_buffer(), np.uint8)), places.values.to_numpy()
+                first, far = places >> 16, (places >> 8) & 255
+                digit, near = first + far, far - (places & 255)
+                size = far // BLOCK - near // BLOCK + 1
+                block = np.repeat(near // BLOCK - np.cumsum(size) + size, size) + np.arange(size.sum())
+                digit, near, far = (np.repeat(x, size) for x in (digit, near, far))
+                start = digit - np.minimum(far, block * BLOCK + BLOCK - 1)
+                last = digit - np.maximum(near, block * BLOCK)
+                common = digit - block * BLOCK  # to the end of the block's first possible suffix
+                value = mixed(between(sums, common, common - BLOCK + 1 + depth) + block.astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(len(start), row.as_py())),
+                        pa.array((start << 16) + last - start),
+                        pa.array(value.view(np.int64)),
+                        pa.array(between(sums, start, last + depth).view(np.int64)),
+                    ],
+                    [_ROW, "place", "digit", "whole"],
+                )
+
+    return texts.mapInArrow(find, f"{_ROW} long, place long, digit long, whole long")
+
+
 def _suffixes(texts: DataFrame, depth: int) -> DataFrame:
-    """Position and hash through the full depth of every suffix in the runs at ``places``."""
+    """Position and hash through the full depth of every suffix at ``places``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text, places in zip(batch[_ROW], batch[_TEXT], batch["places"], strict=True):
                 own, places = np.frombuffer(text.as_buffer(), np.uint8), places.values.to_numpy()
                 size = (places & 255) + 1
-                at = np.repeat((places >> 8) - np.cumsum(size) + size, size) + np.arange(size.sum())
+                at = np.repeat((places >> 16) - np.cumsum(size) + size, size) + np.arange(size.sum())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(at), row.as_py())), pa.array(at), pa.array(between(prefixes(own), at, at + depth).view(np.int64))],
                     [_ROW, "at", "suffix"],
@@ -90,21 +123,33 @@ def _suffixes(texts: DataFrame, depth: int) -> DataFrame:
     return texts.mapInArrow(find, f"{_ROW} long, at long, suffix long")
 
 
-def _spans(keyed: DataFrame, depth: int) -> DataFrame:
-    """For each row with a repeated passage, start and end of its repeated runs of suffixes."""
-    runs = _runs(keyed, depth)
-    repeated = runs.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
-    runs, _ = written(runs.join(repeated, "digit"))
-    kinds = runs.groupBy("digit", "whole").agg(F.count("*").alias("n"), F.min(F.struct(_ROW, "place")).alias("one"))
-    settled = runs.join(kinds.where("n > 1").select("digit", "whole"), ["digit", "whole"]).select(
-        _ROW, F.shiftright("place", 8).alias("start"), (F.shiftright("place", 8) + F.col("place").bitwiseAND(255) + depth).alias("end")
+def _split(parts: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of the parts that are repeated as a whole, and ``places`` by row of those still to be compared.
+
+    Of equal parts one stands for all in later comparisons.
+    """
+    repeated = parts.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
+    parts, _ = written(parts.join(repeated, "digit"))
+    kinds = parts.groupBy("digit", "whole").agg(F.count("*").alias("n"), F.min(F.struct(_ROW, "place")).alias("one"))
+    start = F.shiftright("place", 16)
+    settled = parts.join(kinds.where("n > 1").select("digit", "whole"), ["digit", "whole"]).select(
+        _ROW, start.alias("start"), (start + F.col("place").bitwiseAND(255) + depth).alias("end")
     )
     several = kinds.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1").select("digit")
-    open_runs = kinds.join(several, "digit").select("one.*").groupBy(_ROW).agg(F.collect_list("place").alias("places"))  # of one text
-    suffixes, _ = written(_suffixes(keyed.select(_ROW, _TEXT).join(open_runs, _ROW), depth))
+    left = kinds.join(several, "digit").select("one.*").groupBy(_ROW).agg(F.collect_list("place").alias("places"))  # of one text
+    return settled, left
+
+
+def _spans(keyed: DataFrame, depth: int) -> DataFrame:
+    """For each row with a repeated passage, start and end of its repeated runs of suffixes."""
+    whole_runs, runs = _split(_runs(keyed, depth), depth)
+    texts, _ = written(keyed.select(_ROW, _TEXT).join(runs, _ROW))
+    whole_blocks, blocks = _split(_blocks(texts, depth), depth)
+    suffixes, _ = written(_suffixes(texts.drop("places").join(blocks, _ROW), depth))
     equal = suffixes.groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix")
     single = suffixes.join(equal, "suffix").select(_ROW, F.col("at").alias("start"), (F.col("at") + depth).alias("end"))
-    return settled.union(single).groupBy(_ROW).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))  # of one text
+    spans = whole_runs.union(whole_blocks).union(single)
+    return spans.groupBy(_ROW).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))  # of one text
 
 
 def without_repeats(docs: DataFrame, depth: int = DEPTH, text: str = "text") -> DataFrame:

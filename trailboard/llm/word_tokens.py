@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 #: Id that ends every document.
 END = 1
 #: Words that a worker remembers.
-CACHE = 600_000
+CACHE = 200_000
 
 
 class WordIds(dict):
