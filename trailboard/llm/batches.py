@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 STEP_BYTES = 1 << 19
 
 
+#: Rows are handed to Python in batches of about this size, so that long texts don't fill a worker's memory.
+BATCH_BYTES = 4 << 20
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches by their size in bytes, in this session, unless a limit is set already."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(name, str(1 << 31))) >= (1 << 31) - 1:
+        spark.conf.set(name, str(BATCH_BYTES))
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder}/documents.parquet")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailboard.llm.batches import documents, steps, utf8
+from trailboard.llm.batches import bounded_batches, documents, steps, utf8
 
 # Classes of characters. The last white space before other text is apart from the rest of its run,
 # and an apostrophe that begins an English contraction counts by the letters that belong to it.
@@ -191,6 +191,7 @@ class ByteBpe:
     """Column functions for one rank file (``.tiktoken``: a base64 token and its rank on each line)."""
 
     def __init__(self, spark: SparkSession, path: str):
+        bounded_batches(spark)
         with open(path, "rb") as file:
             self._file = spark.sparkContext.broadcast(file.read())
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailboard.llm.batches import documents, fold, steps, utf8
+from trailboard.llm.batches import bounded_batches, documents, fold, steps, utf8
 from trailboard.llm.rolling import between, mixed, prefixes
 from trailboard.operators.lineage import written
 
@@ -225,6 +225,7 @@ def scored(docs: DataFrame, training: DataFrame, text: str = "text", key: str =
     probability of the text by the tree). Null and empty texts are an end alone; repeated rows score alike.
     """
     spark = docs.sparkSession
+    bounded_batches(spark)
     counts = training.select(text).mapInArrow(_counted, "kind int, value long, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
     counts, _ = written(counts)
     tree = train(counts.where("kind = 0").select(F.col("value").alias("string"), "n"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailboard.llm.batches import documents, steps, utf8
+from trailboard.llm.batches import bounded_batches, documents, steps, utf8
 from trailboard.llm.rolling import between, mixed, prefixes
 from trailboard.operators.components import connected_components
 from trailboard.operators.lineage import written
@@ -249,6 +249,7 @@ def similar_rows(docs: DataFrame, text: str = "text", key: str = "doc_id", thres
     rows and texts with equal sets are linked to each other. A row without words has no links and
     is a class of its own.
     """
+    bounded_batches(docs.sparkSession)
     texts = docs.select(F.col(key).alias("row"), F.col(text).alias("text"))
     signed, _ = written(_nodes(texts))
     nodes = signed.dropna(subset=["node"]).groupBy("node").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.first("values").alias("values"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailboard.llm.batches import documents, fold, steps, utf8
+from trailboard.llm.batches import bounded_batches, documents, fold, steps, utf8
 
 ORDER = 3
 UNDETERMINED = "und"
@@ -68,6 +68,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
 
     Rows with a null text, language or key are not learned from.
     """
+    bounded_batches(docs.sparkSession)
     known = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
     chosen = known.select("key", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs)
@@ -139,6 +140,7 @@ def predicted(model: LanguageModel, text: Column, spark: SparkSession) -> Column
 
     A text that is null or has no letter is ``und`` with score 0; so is every text if nothing was learned.
     """
+    bounded_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang: string, score: double>")
@@ -160,6 +162,7 @@ def predicted(model: LanguageModel, text: Column, spark: SparkSession) -> Column
         )
 
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    best = best.asNondeterministic()  # else a filter on the result would predict once more
     return F.when(text.rlike(r"\p{L}"), best(text)).otherwise(unknown)
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailboard.llm.batches import documents, steps, utf8
+from trailboard.llm.batches import bounded_batches, documents, steps, utf8
 from trailboard.llm.rolling import between, mixed, prefixes, sliding_minimum, windows
 from trailboard.operators.lineage import written
 
@@ -159,7 +159,8 @@ def without_repeats(docs: DataFrame, depth: int = DEPTH, text: str = "text") ->
     same text or another. ``removed`` lists start and length of each removed stretch, in bytes and
     in order. Null and empty texts keep nothing and lose nothing; of repeated rows each one counts.
     """
-    columns = [c for c in docs.columns]
+    bounded_batches(docs.sparkSession)
+    columns = docs.columns
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     keyed = docs.withColumn(_TEXT, content).withColumn(_ROW, F.xxhash64(*[F.col(c) for c in columns if not _is_nested(docs, c)]))
 

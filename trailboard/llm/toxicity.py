@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailboard.llm.batches import documents, fold
+from trailboard.llm.batches import bounded_batches, documents, fold
 
 #: Labelled documents that the statistics are taken from, at most.
 TRAINING_DOCS = 12_000
@@ -108,6 +108,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
     Rows with a null label or text are left out. Of texts that are near copies of each other few
     are used, lest the words of one copied text look like signs of its label.
     """
+    bounded_batches(labelled.sparkSession)
     known = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), (F.col(label) == 1).alias("toxic")).dropna(subset=["text", "toxic"])
     sample = known.orderBy(F.xxhash64("key"), "key").limit(max_docs)
     sample = sample.withColumn("words", F.split(F.lower("text"), r"\s+"))
@@ -207,6 +208,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def toxicity(model: ToxicityModel, text: Column, spark: SparkSession) -> Column:
     """Probability (0 to 1) that a text is toxic; null and empty texts get that of a text without evidence."""
+    bounded_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

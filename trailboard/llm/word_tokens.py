@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from trailboard.llm.batches import bounded_batches
+
 #: Id that ends every document.
 END = 1
 #: Words that a worker remembers.
@@ -48,6 +50,7 @@ def pieces(docs: DataFrame, path: str, capacity: int, ids: bool = False, text: s
     (tokens of the document before the piece), ``length``, ``ids_crc32`` and, if asked for, ``ids``
     (little-endian 16-bit if the vocabulary allows, else 32-bit).
     """
+    bounded_batches(docs.sparkSession)
     with open(path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     end, width = np.array([END], "<u4").tobytes(), 4 * capacity
