@@ -20,7 +20,7 @@ BATCH_BYTES = 4 << 20
 def bounded_batches(spark: SparkSession) -> None:
     """Limit Arrow batches by their size in bytes, in this session, unless a limit is set already."""
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if int(spark.conf.get(name, str(1 << 31))) >= (1 << 31) - 1:
+    if spark.conf.get(name).startswith(str((1 << 31) - 1)):  # the default: no limit
         spark.conf.set(name, str(BATCH_BYTES))
 
 
