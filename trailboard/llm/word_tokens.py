@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trailboard.llm.batches import bounded_batches
+from trailboard.llm.batches import bounded_batches, steps, utf8
 
 #: Id that ends every document.
 END = 1
 #: Words that a worker remembers.
-CACHE = 200_000
+CACHE = 300_000
 
 
 class WordIds(dict):
@@ -24,20 +24,28 @@ class WordIds(dict):
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        super().__init__({"": b""})
+        super().__init__({b"": b""})
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE:
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words together, as one text with a space between them, and tell them apart by position."""
+        texts = [word.decode() for word in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        first = np.cumsum([0] + [len(text) + 1 for text in texts])
+        bounds = (4 * np.searchsorted([start for start, _ in found.offsets], first)).tolist()
+        content = ids.tobytes()
+        self.update((word, content[a:b]) for word, a, b in zip(words, bounds, bounds[1:], strict=False))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each UTF-8 text. The tokenizer ignores case, so A-Z are looked up in lower case."""
+        if len(self) > CACHE:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        split = [text.lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        if new := list(set().union(*split).difference(self)):
+            self.learn(new)
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 _loaded: dict[int, WordIds] = {}
@@ -64,11 +72,13 @@ def pieces(docs: DataFrame, path: str, capacity: int, ids: bool = False, text: s
         words = _loaded[own]
         short = words.tokenizer.get_vocab_size() <= 1 << 16
         for batch in batches:
-            for first in range(0, len(batch), 1000):  # bounds the ids held at once
-                part = batch.slice(first, 1000)
+            data, starts = utf8(batch[1])
+            for first, last in steps(starts):
+                part = batch.slice(first, last - first)
                 rows: list[tuple] = []
-                for at, text in enumerate(part[1]):
-                    content = words.encode(text.as_py() or "") + end
+                edges = starts[first : last + 1].tolist()
+                for at, own in enumerate(words.encode([data[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)])):
+                    content = own + end
                     for piece, start in enumerate(range(0, len(content), width)):
                         own_ids = content[start : start + width]
                         row = (at, piece, start // 4, len(own_ids) // 4, crc32(own_ids))
