@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import uid
+from trailboard.operators.components import connected_components
 from trailboard.operators import graph, topk
 from trailboard.plans import activity
 
@@ -143,3 +144,11 @@ def test_quantiles_within_rank_bound(spark):
         hi = n - ordered[::-1].index(value)
         slack = max(1, math.floor(0.01 * n))
         assert lo - slack <= target <= hi + slack
+
+
+def test_components_of_a_long_chain_and_of_a_hub(spark):
+    chain = [(i, i + 1) for i in range(1000)]
+    hub = [(5000 + i, 5000) for i in range(1, 300)]
+    edges = spark.createDataFrame([*chain, *hub, (7, 7), (None, 3)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {i: 0 for i in range(1001)} | {5000 + i: 5000 for i in range(300)}

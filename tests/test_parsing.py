@@ -33,6 +33,11 @@ CASES = [
     (f"{U},{S},3", "field_count"),
     (f"{U},{S},3,2,1", "field_count"),
     ("x" * 20_000, "field_count"),
+    # Long quoted fields, closed and unclosed; a pattern that recurses for each character fails on them.
+    ('"' + "x" * 20_000 + '"', "field_count"),
+    ('"' + "x" * 1_000_000 + '"', "field_count"),
+    ('"' + "x" * 1_000_000, "field_count"),
+    ('"' + "x" * 20_000 + f'",{S},3,2', "user_id"),
     (f"{U},{S},3,2,", "field_count"),
     (line(U[:-1], S, 3, 2), "user_id"),
     (line(U + "0", S, 3, 2), "user_id"),

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 # One CSV field: a quoted field that ends at a comma or the end of the line,
 # otherwise everything up to the next comma. The look-behind anchors each
 # match at a field start, so empty fields (",,") and a trailing empty field
-# are kept.
-_CSV_FIELD = r'(?<=^|,)(?:"(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# are kept. The possessive repeat (*+) never backtracks, so its depth does
+# not grow with the length of a quoted field.
+_CSV_FIELD = r'(?<=^|,)(?:"(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 
 _HEX = "[0-9a-fA-F]"
 UUID_PATTERN = (

@@ -72,10 +72,8 @@ def write_report(lines: DataFrame, path: str, key: str, single_file: bool) -> No
     id); the user report is range-partitioned by the sort and written as ordered
     part files instead, so no single task holds all users.
     """
-    ordered = lines.orderBy(key).select("line")
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").text(path)
+    ordered = lines.repartition(1).sortWithinPartitions(key) if single_file else lines.orderBy(key)
+    ordered.select("line").write.mode("overwrite").text(path)
 
 
 def read_report(spark, path: str, key: str, key_type: str) -> DataFrame:

@@ -30,7 +30,7 @@ from trailboard.operators import aggregates as agg
 from trailboard.operators import report, topk
 from trailboard.plans.camera import CAMERA_DAILY_TOP100_SQL, CAMERA_LINES_BODY
 from trailboard.plans.context import latest_log_date, load, resolve_as_of, run_folder
-from trailboard.plans.runs import CAMERA_JOB, USER_JOB, MissingLogsError, committed_dates
+from trailboard.plans.runs import CAMERA_JOB, USER_JOB, MissingLogsError, committed_dates, raise_if_missing
 from trailboard.plans.store import SummaryStore
 from trailboard.plans.users import USER_DAILY_TOP10_SQL, USER_LINES_BODY
 from trailboard.sources.catalog import dated_files
@@ -105,8 +105,8 @@ def run_job(
     if todo:
         have = dates_with_logs(tables, todo)
         missing = [d for d in todo if d not in have]
-        if missing and require_logs:
-            raise MissingLogsError(missing)
+        if require_logs:
+            raise_if_missing(missing)
         summarise(tables, store, job, [d for d in todo if d in have])
     lines = job.lines(store.load(job.name, window), as_of)
     if report_dir is None:
@@ -116,15 +116,21 @@ def run_job(
     return report.read_report(tables.spark, path, job.key, "smallint" if job.key == "camera_id" else "string")
 
 
-def rebuild_committed(tables: LogTables, store: SummaryStore, job: Job) -> list[dt.date]:
-    """Rebuild the store as the run history left it.
+def rebuild_committed(
+    tables: LogTables, store: SummaryStore, job: Job, dates: list[dt.date] | None = None
+) -> list[dt.date]:
+    """Rebuild the store as the run history left it, for ``dates`` or for every date.
 
-    Every date with a committed row of the job gets the summary computed from
+    Summaries that the store already holds stay as they are. Every other date with a committed row of the job gets the summary computed from
     the files known at its latest commit (deliveries with arrived_at <= that
     commit time), and is recorded as processed at that time. All those dates
     are summarised in one pass over their lines.
     """
     commits = committed_dates(tables.run_history, job.name)
+    if dates is not None:
+        commits = commits.where(F.col("log_date").isin(dates))
+    if stored := store.processed(job.name):
+        commits = commits.where(~F.col("log_date").isin(list(stored)))
     dates = sorted(r[0] for r in commits.select("log_date").collect())
     if not dates:
         return []
@@ -144,7 +150,7 @@ def restart_job(
     tables: LogTables, store: SummaryStore, job: Job, as_of: dt.date, report_dir: str | None = None
 ) -> DataFrame:
     """Resume after the recorded runs: reuse committed dates, compute the rest, report."""
-    rebuild_committed(tables, store, job)
+    rebuild_committed(tables, store, job, window_dates(as_of))
     return run_job(tables, store, job, as_of, report_dir)
 
 
@@ -355,8 +361,7 @@ def _summary_write(spark, folder, job: Job, dates, name: str) -> DataFrame:
     have = dates_with_logs(tables, dates)
     store = SummaryStore(spark, os.path.join(run_folder(spark, name), "store"))
     summarise(tables, store, job, [d for d in dates if d in have])
-    # A given date without any file has nothing to summarise; it is still recorded as processed.
-    store.record(job.name, [d for d in dates if d not in have])
+    # A date without any file stays unprocessed, so that a later run still reads a log that comes late.
     stored = store.load(job.name, dates)
     return stored.select("log_date", *[c for c in stored.columns if c != "log_date"])
 

@@ -61,9 +61,8 @@ def missing(tables: LogTables, job: str, as_of: dt.date, days: int = WINDOW_DAYS
     return unprocessed(tables, job, as_of, days).where(~F.col("has_file")).select("log_date")
 
 
-def raise_if_missing(missing_dates: DataFrame) -> None:
+def raise_if_missing(dates: list[dt.date]) -> None:
     """Fail a run before it writes anything when window logs are missing, naming all of them."""
-    dates = [r[0] for r in missing_dates.collect()]
     if dates:
         raise MissingLogsError(dates)
 

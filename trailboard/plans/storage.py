@@ -51,6 +51,8 @@ def overwrite_partitions(
         data = with_markers(data, touched, partition_cols)
     if cluster:
         data = data.repartition(*partition_cols)
+    else:  # few, well-sized files for each partition, without gathering a large one in one task
+        data = data.hint("rebalance", *partition_cols)
     (
         data.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

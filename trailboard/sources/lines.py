@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -67,10 +67,28 @@ def lines_of(tables: LogTables, files: DataFrame) -> DataFrame:
     ``files`` must hold ``file_id``. The scan keeps only the four line
     columns, and the file list is broadcast when it is provably small.
     """
-    lines = tables.spread(tables.log_lines.select("file_id", "line_no", "line"))
+    lines = tables.spread(tables.log_lines.where(_id_ranges(files)).select("file_id", "line_no", "line"))
     return lines.join(tables.small_file_list(files), "file_id")
 
 
+def _id_ranges(files: DataFrame) -> Column:
+    """A filter that the scan can apply to its files: the range of file ids of each log date, or of all files."""
+    by = [F.col("log_date")] if "log_date" in files.columns else []
+    rows = files.groupBy(*by).agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).dropna(subset=["low"]).collect()
+    merged: list[list[int]] = []
+    for low, high in sorted((r.low, r.high) for r in rows):
+        if merged and low <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    if len(merged) > 62:  # a long filter costs more than it saves
+        merged = [[merged[0][0], merged[-1][1]]]
+    wanted = F.lit(False)
+    for low, high in merged:
+        wanted |= F.col("file_id").between(low, high)
+    return wanted
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Add the parse of each line: ``is_empty``, ``n_fields``, ``reason`` (null for a
     valid row) and the typed fields (meaningful only where ``reason`` is null).

@@ -23,6 +23,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from trailboard.plans.storage import path_exists
+
 LOG_FILES_SCHEMA = StructType(
     [
         StructField("file_id", LongType()),
@@ -57,9 +59,9 @@ RUN_HISTORY_SCHEMA = StructType(
 MAX_BROADCAST_FILES = 2_000_000
 
 
-def _table_path(folder: str, name: str) -> str:
+def _table_path(spark: SparkSession, folder: str, name: str) -> str:
     path = os.path.join(folder, f"{name}.parquet")
-    return path if os.path.exists(path) or "://" in folder else os.path.join(folder, name)
+    return path if path_exists(spark, path) else os.path.join(folder, name)
 
 
 @dataclass
@@ -78,9 +80,9 @@ class LogTables:
         read = spark.read
         return cls(
             spark=spark,
-            log_files=read.schema(LOG_FILES_SCHEMA).parquet(_table_path(folder, "log_files")),
-            log_lines=read.schema(LOG_LINES_SCHEMA).parquet(_table_path(folder, "log_lines")),
-            run_history=read.schema(RUN_HISTORY_SCHEMA).parquet(_table_path(folder, "run_history")),
+            log_files=read.schema(LOG_FILES_SCHEMA).parquet(_table_path(spark, folder, "log_files")),
+            log_lines=read.schema(LOG_LINES_SCHEMA).parquet(_table_path(spark, folder, "log_lines")),
+            run_history=read.schema(RUN_HISTORY_SCHEMA).parquet(_table_path(spark, folder, "run_history")),
         )
 
     def file_rows(self) -> int:
