@@ -29,7 +29,7 @@ END = 10
 #: Slots of the table of decisions, 4 bytes each. More decisions than slots: the more frequent one stays.
 SLOTS = 1 << 23
 #: Words frequent enough to be looked up in every task, at most.
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 #: Text in which equal strings are counted or scored once.
 STEP_BYTES = 2 << 20
 _SCALE = 2000.0  # steps of a stored logit
@@ -268,10 +268,10 @@ def scored(docs: DataFrame, training: DataFrame, text: str = "text", key: str =
                 )
 
     kind = docs.schema[key].dataType.simpleString()
-    keyed = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("row"), text)
+    keyed = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), text)  # stored below, so it stays
     first, _ = written(keyed.mapInArrow(score, f"key {kind}, row long, n_tokens long, n_known long, logs double, score double, rare array<long>"))
-    rare = first.dropDuplicates(["row"]).select("row", F.explode("rare").alias("value")).groupBy("value", "row").agg(F.count("*").alias("times"))
-    rare = rare.join(words, "value").groupBy("row").agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * (F.log10(F.col("n") + 0.5) - np.log10(0.5))).alias("rare_logs"))
+    rare = first.select("row", F.explode("rare").alias("value")).join(words, "value")
+    rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 0.5) - float(np.log10(0.5))).alias("rare_logs"))
     end_known = int(texts > 0)
     unknown = np.log10(0.5) * F.size("rare")
     return first.join(rare, "row", "left").select(
