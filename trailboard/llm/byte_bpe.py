@@ -209,7 +209,7 @@ class ByteBpe:
                 ends.append(own_starts[1:] + ends[-1][-1])
             return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(found), pa.int32()))
 
-        return ids(text)
+        return ids.asNondeterministic()(text)  # else every expression on the ids would encode anew
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of token ids stands for; a null array gives none."""
