@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -18,6 +20,11 @@ END = 1
 CACHE = 300_000
 
 
+#: Byte-level vocabularies write each byte as a visible character: itself, or one from 256 on in order.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_VISIBLE = {byte: 256 + k for k, byte in enumerate(_HIDDEN)}
+
+
 class WordIds(dict):
     """Ids (little-endian 32-bit) of strings without spaces; the tokenizer never joins characters across a space."""
 
@@ -29,14 +36,28 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words together, as one text with a space between them, and tell them apart by position."""
-        texts = [word.decode() for word in words]
+        """Encode new words.
+
+        Lower-case words of letters, with a full stop or comma at most, pass all normalisation unchanged
+        and go to the vocabulary's merges directly. The rest is encoded as one text with a space
+        between the words, and told apart by position.
+        """
+        merge, rest = self.tokenizer.model.tokenize, []
+        for word in words:
+            stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
+            text = stem.decode()
+            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                parts = [stem, mark] if mark else [stem]
+                ids = [token.id for part in parts for token in merge(part.decode("latin-1").translate(_VISIBLE))]
+                self[word] = array("I", ids).tobytes()
+            else:
+                rest.append(word)
+        texts = [word.decode() for word in rest]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
         first = np.cumsum([0] + [len(text) + 1 for text in texts])
         bounds = (4 * np.searchsorted([start for start, _ in found.offsets], first)).tolist()
-        content = ids.tobytes()
-        self.update((word, content[a:b]) for word, a, b in zip(words, bounds, bounds[1:], strict=False))
+        content = np.array(found.ids, "<u4").tobytes()
+        self.update((word, content[a:b]) for word, a, b in zip(rest, bounds, bounds[1:], strict=False))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text. The tokenizer ignores case, so A-Z are looked up in lower case."""
