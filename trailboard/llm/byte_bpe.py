@@ -29,7 +29,7 @@ LETTER, NUMBER, OTHER, SPACES, LAST_SPACE, LAST_BLANK, SHORT, LONG = range(8)
 FREE, IN_LETTERS, IN_NUMBERS, IN_OTHER, AFTER_SPACE, IN_SPACES, ONE_LEFT, TWO_LEFT = range(8)
 WHITE_SPACE = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 #: Distinct pieces that a worker remembers.
-CACHE = 200_000
+CACHE = 600_000
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
