@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from unicodedata import is_normalized
 from zlib import crc32
@@ -17,23 +16,41 @@ from trailboard.llm.batches import bounded_batches, steps, utf8
 #: Id that ends every document.
 END = 1
 #: Words that a worker remembers.
-CACHE = 300_000
-
+CACHE = 600_000
+#: What the vocabulary adds to a token at the end of a word.
+WORD_END = "</w>"
 
 #: Byte-level vocabularies write each byte as a visible character: itself, or one from 256 on in order.
+#: The space is left as it is, to part words.
 _HIDDEN = [*range(33), *range(127, 161), 173]
-_VISIBLE = {byte: 256 + k for k, byte in enumerate(_HIDDEN)}
+_VISIBLE = {byte: 256 + k for k, byte in enumerate(_HIDDEN) if byte != 32}
 
 
 class WordIds(dict):
     """Ids (little-endian 32-bit) of strings without spaces; the tokenizer never joins characters across a space."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__({b"": b""})
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[own for token, own in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.marks = {b"": b""} | {mark: self._merged([mark])[0] for mark in (b".", b",")}
+
+    def _merged(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words that pass all normalisation unchanged; the last token of each is one that ends words."""
+        if not words:
+            return []
+        text = b" ".join(words).decode("latin-1").translate(_VISIBLE)
+        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        bounds = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+        content = ids.tobytes()
+        return [content[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
     def learn(self, words: list[bytes]) -> None:
         """Encode new words.
@@ -42,16 +59,17 @@ class WordIds(dict):
         and go to the vocabulary's merges directly. The rest is encoded as one text with a space
         between the words, and told apart by position.
         """
-        merge, rest = self.tokenizer.model.tokenize, []
+        plain, stems, marks, rest = [], [], [], []
         for word in words:
             stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
             text = stem.decode()
             if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
-                parts = [stem, mark] if mark else [stem]
-                ids = [token.id for part in parts for token in merge(part.decode("latin-1").translate(_VISIBLE))]
-                self[word] = array("I", ids).tobytes()
+                plain.append(word)
+                stems.append(stem)
+                marks.append(self.marks[mark])
             else:
                 rest.append(word)
+        self.update((word, ids + mark) for word, ids, mark in zip(plain, self._merged(stems), marks, strict=True))
         texts = [word.decode() for word in rest]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         first = np.cumsum([0] + [len(text) + 1 for text in texts])
