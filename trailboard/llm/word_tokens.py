@@ -20,10 +20,15 @@ CACHE = 600_000
 #: What the vocabulary adds to a token at the end of a word.
 WORD_END = "</w>"
 
+#: Marks that may end a word; a run of them is merged apart from the letters before it.
+MARKS = b".,;:!?#$%&*"
+
 #: Byte-level vocabularies write each byte as a visible character: itself, or one from 256 on in order.
 #: The space is left as it is, to part words.
 _HIDDEN = [*range(33), *range(127, 161), 173]
-_VISIBLE = {byte: 256 + k for k, byte in enumerate(_HIDDEN) if byte != 32}
+_VISIBLE = np.arange(256, dtype="<u4")
+_VISIBLE[_HIDDEN] = np.arange(256, 256 + len(_HIDDEN))
+_VISIBLE[32] = 32
 
 
 class WordIds(dict):
@@ -40,13 +45,12 @@ class WordIds(dict):
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[own for token, own in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.marks = {b"": b""} | {mark: self._merged([mark])[0] for mark in (b".", b",")}
 
     def _merged(self, words: list[bytes]) -> list[bytes]:
         """Ids of words that pass all normalisation unchanged; the last token of each is one that ends words."""
         if not words:
             return []
-        text = b" ".join(words).decode("latin-1").translate(_VISIBLE)
+        text = _VISIBLE[np.frombuffer(b" ".join(words), np.uint8)].tobytes().decode("utf-32-le")
         ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         bounds = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
         content = ids.tobytes()
@@ -55,21 +59,21 @@ class WordIds(dict):
     def learn(self, words: list[bytes]) -> None:
         """Encode new words.
 
-        Lower-case words of letters, with a full stop or comma at most, pass all normalisation unchanged
+        Lower-case words of letters, with marks at the end at most, pass all normalisation unchanged
         and go to the vocabulary's merges directly. The rest is encoded as one text with a space
         between the words, and told apart by position.
         """
-        plain, stems, marks, rest = [], [], [], []
-        for word in words:
-            stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
-            text = stem.decode()
+        plain, rest = [], []
+        stems = [word.rstrip(MARKS) for word in words]
+        for word, stem, text in zip(words, stems, b" ".join(stems).decode().split(" "), strict=True):
             if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
-                plain.append(word)
-                stems.append(stem)
-                marks.append(self.marks[mark])
+                plain.append((word, stem, word[len(stem) :]))
             else:
                 rest.append(word)
-        self.update((word, ids + mark) for word, ids, mark in zip(plain, self._merged(stems), marks, strict=True))
+        ends = list({end for _, _, end in plain}.difference(self))
+        self.update(zip(ends, self._merged(ends), strict=True))
+        merged = self._merged([stem for _, stem, _ in plain])
+        self.update((word, ids + self[end]) for (word, _, end), ids in zip(plain, merged, strict=True))
         texts = [word.decode() for word in rest]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         first = np.cumsum([0] + [len(text) + 1 for text in texts])
@@ -81,6 +85,7 @@ class WordIds(dict):
         """Ids of each UTF-8 text. The tokenizer ignores case, so A-Z are looked up in lower case."""
         if len(self) > CACHE:
             self.clear()
+            self[b""] = b""
         split = [text.lower().replace(b"\n", b" ").split(b" ") for text in texts]
         if new := list(set().union(*split).difference(self)):
             self.learn(new)
