@@ -17,6 +17,7 @@ from trailboard.streaming.leaderboard import (
     StreamState,
     current_lines,
     delivery_stream,
+    process_batch,
     run_stream,
 )
 
@@ -33,8 +34,8 @@ def drop(spark, inbox, files):
     """Write deliveries (file_id, path, arrived, lines) into the inbox, one header row per file."""
     rows = []
     for fid, path, arrived, lines in files:
-        rows.append((fid, path, arrived, None, None))
-        rows.extend((fid, path, arrived, no, text) for no, text in enumerate(lines, 1))
+        rows.append((fid, path, arrived, None, None, len(lines)))
+        rows.extend((fid, path, arrived, no, text, None) for no, text in enumerate(lines, 1))
     spark.createDataFrame(rows, DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
 
 
@@ -75,3 +76,24 @@ def test_stream_matches_batch_and_survives_restart(spark):
     assert counts == {r.log_date: (r.valid, r.rejected) for r in batch.collect()}
     assert counts[day(2)] == (0, 0)
     assert state.store.load("camera_top100", [day(3)]).where(F.col("session_id") == s(77)).count() == 1
+
+
+def test_delivery_split_over_batches_counts_in_full_and_once(spark):
+    path, arrived = log_path(day(1)), at(day(1), 30)
+    lines = [line(u(k), s(k % 2), 1, 3) for k in range(9)] + ["junk"]
+    rows = [(1, path, arrived, no, text, None) for no, text in enumerate(lines, 1)]
+    header = (1, path, arrived, None, None, len(lines))
+    state = StreamState(spark, tempfile.mkdtemp(prefix="run-"))
+
+    def batch(number, own):
+        process_batch(state, spark.createDataFrame(own, DELIVERY_SCHEMA), number)
+        return [(r.valid, r.rejected) for r in state.daily_counts().collect()]
+
+    assert batch(0, rows[:4]) == [(4, 0)]
+    assert [r.lines for r in state.unfinished_files().collect()] == [4]
+    assert batch(1, [header, *rows[4:]]) == [(9, 1)]
+    assert batch(1, [header, *rows[4:]]) == [(9, 1)]  # replayed after a crash
+    assert batch(2, rows[:4]) == [(9, 1)]  # delivered again
+    assert state.unfinished_files().count() == 0
+    found = state.store.load("user_top10", [day(1)]).collect()
+    assert len(found) == 9 and {r.nb_pics for r in found} == {3}

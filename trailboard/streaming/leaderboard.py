@@ -2,27 +2,28 @@
 
 The input is a stream of *deliveries*: for each delivered file one header
 row (``line_no`` null) and one row per text line, all carrying ``file_id``,
-``file_path`` and ``arrived_at``, written together in one input file. The
-header row makes an empty file visible, so a delivery with no lines still
-replaces an older version of its path.
+``file_path`` and ``arrived_at``. The header row makes an empty file visible,
+so a delivery with no lines still replaces an older version of its path, and
+its ``line_count`` tells when all lines are there. The rows of a large
+delivery may spread over several input files and micro-batches, in any order.
 
 Each micro-batch (``foreachBatch``):
 
-1. appends the batch's deliveries to a version table;
+1. appends what it holds of each file (its *piece*) to a table of pieces;
 2. parses the batch's lines once and stores *per-file partial aggregates*
    (camera: rows and picture total per session; user: picture sum per
    session; counts of valid and rejected lines);
 3. for the log dates the batch touched, picks each path's effective version
    from all versions seen so far and recomputes those dates' daily summaries
-   and line counts from the partials of effective files only.
+   and line counts from the partials of all pieces of effective files.
 
 Every table written by a batch is partitioned by ``log_date`` and
-``batch_id``, and the batch's partitions are overwritten, so a batch replayed after a crash rewrites the
-same rows instead of adding them again; partials are read only from the
-first batch that saw each file. Together with the stream checkpoint this
-means a restart never counts a file twice. Because "effective" is decided
-from all versions seen, the result does not depend on the order in which
-files arrive.
+``batch_id``, and the batch's partitions are overwritten, so a batch replayed
+after a crash rewrites the same rows instead of adding them again. A piece
+delivered again in a later batch (it starts at the same line) counts once.
+Together with the stream checkpoint this means a restart never counts a file
+twice. Because "effective" is decided from all versions seen, the result does
+not depend on the order in which files arrive.
 """
 
 from __future__ import annotations
@@ -58,15 +59,19 @@ DELIVERY_SCHEMA = StructType(
         StructField("arrived_at", TimestampType()),
         StructField("line_no", IntegerType()),
         StructField("line", StringType()),
+        StructField("line_count", LongType()),
     ]
 )
 
-_VERSIONS = StructType(
+_PIECES = StructType(
     [
         StructField("file_id", LongType()),
         StructField("file_path", StringType()),
         StructField("arrived_at", TimestampType()),
         StructField("log_date", DateType()),
+        StructField("line_count", LongType()),
+        StructField("first_line", IntegerType()),
+        StructField("lines", LongType()),
         StructField("batch_id", LongType()),
     ]
 )
@@ -100,6 +105,9 @@ _FILE_COUNTS = StructType(
         StructField("batch_id", LongType()),
     ]
 )
+#: What a stream can keep current; each job may ask for less.
+DAILY_COUNTS = "daily_counts"
+RESULTS = (CAMERA.name, USER.name, DAILY_COUNTS)
 DAILY_COUNTS_SCHEMA = StructType(
     [
         StructField("valid", LongType()),
@@ -133,7 +141,16 @@ class StreamState:
         return read_table(self.spark, self.path(name), schema, marker)
 
     def daily_counts(self) -> DataFrame:
-        return self.read("daily_counts", DAILY_COUNTS_SCHEMA, "valid")
+        return self.read(DAILY_COUNTS, DAILY_COUNTS_SCHEMA, "valid")
+
+    def unfinished_files(self) -> DataFrame:
+        """``(file_id, file_path, line_count, lines)`` of files with fewer or more lines than their header says.
+
+        A file whose header is still to come has no ``line_count`` and is listed too.
+        """
+        pieces = _distinct_pieces(self.read("pieces", _PIECES, "file_id"))
+        files = pieces.groupBy("file_id", "file_path").agg(F.max("line_count").alias("line_count"), F.sum("lines").alias("lines"))
+        return files.where(~F.col("line_count").eqNullSafe(F.col("lines")))
 
 
 def _write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
@@ -148,99 +165,103 @@ def _write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _process_batch(state: StreamState, batch: DataFrame, batch_id: int) -> None:
+def process_batch(state: StreamState, batch: DataFrame, batch_id: int, results: tuple[str, ...] = RESULTS) -> None:
+    """Add one micro-batch to the tables of ``state`` and refresh ``results`` of the dates it touched."""
     # The micro-batch feeds several writes; keep it instead of reading the input again for each.
-    batch = batch.persist()
-    deliveries = batch.where(F.col("line_no").isNull()).select(
-        "file_id", "file_path", "arrived_at", log_date_of_path(F.col("file_path")).alias("log_date")
+    batch = batch.withColumn("log_date", log_date_of_path(F.col("file_path"))).where(F.col("log_date").isNotNull()).persist()
+    pieces = batch.groupBy("file_id", "file_path", "arrived_at", "log_date").agg(
+        F.max("line_count").alias("line_count"), F.min("line_no").alias("first_line"), F.count("line_no").alias("lines")
     )
-    touched = sorted(
-        {r[0] for r in deliveries.where(F.col("log_date").isNotNull()).select("log_date").distinct().collect()}
-    )
-    _write_batch_part(deliveries, state.path("versions"), batch_id)
+    touched = sorted(r.log_date for r in batch.select("log_date").distinct().collect())
+    _write_batch_part(pieces, state.path("pieces"), batch_id)
 
-    dates = deliveries.select("file_id", "log_date").where(F.col("log_date").isNotNull())
-    lines = batch.where(F.col("line_no").isNotNull()).select("file_id", "line_no", "line").join(dates, "file_id")
+    lines = batch.where(F.col("line_no").isNotNull()).select("file_id", "log_date", "line_no", "line")
     cl = classify(lines).persist()
     rows = typed_rows(cl)
-    _write_batch_part(
-        rows.groupBy("file_id", "log_date", "camera_id", "session_id").agg(
+    if CAMERA.name in results:
+        sessions = rows.groupBy("file_id", "log_date", "camera_id", "session_id").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("nb_pics").cast("long").alias("total")
-        ),
-        state.path("camera_parts"),
-        batch_id,
-    )
-    _write_batch_part(
-        rows.where(F.col("user_id") != NIL_UUID)
-        .groupBy("file_id", "log_date", "user_id", "session_id")
-        .agg(F.sum("nb_pics").cast("long").alias("nb_pics")),
-        state.path("user_parts"),
-        batch_id,
-    )
-    counts = cl.groupBy("file_id").agg(
-        F.count(F.when(~F.col("is_empty") & F.col("reason").isNull(), 1)).alias("valid"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-    )
-    _write_batch_part(
-        dates.join(counts, "file_id", "left").select(
-            "file_id", "log_date",
-            F.coalesce("valid", F.lit(0)).cast("long").alias("valid"),
-            F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-        ),
-        state.path("file_counts"),
-        batch_id,
-    )
+        )
+        _write_batch_part(sessions, state.path("camera_parts"), batch_id)
+    if USER.name in results:
+        sums = (
+            rows.where(F.col("user_id") != NIL_UUID)
+            .groupBy("file_id", "log_date", "user_id", "session_id")
+            .agg(F.sum("nb_pics").cast("long").alias("nb_pics"))
+        )
+        _write_batch_part(sums, state.path("user_parts"), batch_id)
+    if DAILY_COUNTS in results:
+        counts = cl.groupBy("file_id", "log_date").agg(
+            F.count(F.when(~F.col("is_empty") & F.col("reason").isNull(), 1)).alias("valid"),
+            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
+        )
+        _write_batch_part(counts, state.path("file_counts"), batch_id)
     cl.unpersist()
     batch.unpersist()
     if touched:
-        _refresh_dates(state, touched)
+        _refresh_dates(state, touched, results)
+
+
+def _distinct_pieces(pieces: DataFrame) -> DataFrame:
+    """Of pieces of a file that start at the same line, the longest, then the earliest."""
+    best = F.max(F.struct("lines", (-F.col("batch_id")).alias("earliest"))).alias("best")
+    return (
+        pieces.groupBy("file_id", "file_path", "first_line")
+        .agg(best, F.max("line_count").alias("line_count"))
+        .select("file_id", "file_path", "line_count", F.col("best.lines").alias("lines"), (-F.col("best.earliest")).alias("batch_id"))
+    )
 
 
 def _effective(state: StreamState, dates: list[dt.date]) -> DataFrame:
-    """(file_id, first batch_id) of each path's effective version among all versions seen."""
-    versions = state.read("versions", _VERSIONS, "file_id").where(F.col("log_date").isin(dates))
-    first_batch = versions.groupBy("file_id").agg(F.min("batch_id").alias("batch_id"))
-    winners = versions.groupBy("file_path").agg(F.max(F.struct("arrived_at", "file_id")).alias("v")).select(
+    """(file_id, batch_id) of all pieces of each path's effective version among all versions seen."""
+    pieces = state.read("pieces", _PIECES, "file_id").where(F.col("log_date").isin(dates))
+    winners = pieces.groupBy("file_path").agg(F.max(F.struct("arrived_at", "file_id")).alias("v")).select(
         F.col("v.file_id").alias("file_id")
     )
-    return winners.join(first_batch, "file_id")
+    return _distinct_pieces(pieces).select("file_id", "batch_id").join(winners, "file_id")
 
 
-def _refresh_dates(state: StreamState, dates: list[dt.date]) -> None:
-    spark = state.spark
+def _refresh_dates(state: StreamState, dates: list[dt.date], results: tuple[str, ...]) -> None:
     eff = _effective(state, dates)
-    cam = (
-        state.read("camera_parts", _CAMERA_PARTS, "file_id")
-        .where(F.col("log_date").isin(dates))
-        .join(eff, ["file_id", "batch_id"])
-        .groupBy("log_date", "camera_id", "session_id")
-        .agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
-        .withColumn("avg_pics", (F.col("total") / F.col("rows")).cast("float"))
-    )
-    state.store.write(CAMERA.name, topk.camera_daily_top(cam), dates)
-    usr = (
-        state.read("user_parts", _USER_PARTS, "file_id")
-        .where(F.col("log_date").isin(dates))
-        .join(eff, ["file_id", "batch_id"])
-        .groupBy("log_date", "user_id", "session_id")
-        .agg(F.sum("nb_pics").alias("nb_pics"))
-    )
-    state.store.write(USER.name, topk.user_daily_top(usr), dates)
-    counts = (
-        state.read("file_counts", _FILE_COUNTS, "file_id")
-        .where(F.col("log_date").isin(dates))
-        .join(eff, ["file_id", "batch_id"])
-        .groupBy("log_date")
-        .agg(F.sum("valid").alias("valid"), F.sum("rejected").alias("rejected"))
-    )
-    touched = spark.createDataFrame([(d,) for d in dates], "log_date date")
-    overwrite_partitions(counts.select("valid", "rejected", "log_date"), state.path("daily_counts"), ["log_date"], touched)
 
-
-def run_stream(deliveries: DataFrame, state: StreamState, checkpoint: str, available_now: bool = True):
-    """Start the streaming job; with ``available_now`` it processes what is there and stops."""
+    def partials(name: str, schema: StructType) -> DataFrame:
+        return state.read(name, schema, "file_id").where(F.col("log_date").isin(dates)).join(eff, ["file_id", "batch_id"])
+
+    if CAMERA.name in results:
+        cam = (
+            partials("camera_parts", _CAMERA_PARTS)
+            .groupBy("log_date", "camera_id", "session_id")
+            .agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+            .withColumn("avg_pics", (F.col("total") / F.col("rows")).cast("float"))
+        )
+        state.store.write(CAMERA.name, topk.camera_daily_top(cam), dates)
+    if USER.name in results:
+        usr = (
+            partials("user_parts", _USER_PARTS)
+            .groupBy("log_date", "user_id", "session_id")
+            .agg(F.sum("nb_pics").alias("nb_pics"))
+        )
+        state.store.write(USER.name, topk.user_daily_top(usr), dates)
+    if DAILY_COUNTS in results:
+        touched = state.spark.createDataFrame([(d,) for d in dates], "log_date date")
+        # Dates whose effective files are all empty count no line.
+        counts = (
+            touched.join(partials("file_counts", _FILE_COUNTS), "log_date", "left")
+            .groupBy("log_date")
+            .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("valid", "rejected")])
+        )
+        overwrite_partitions(counts.select("valid", "rejected", "log_date"), state.path(DAILY_COUNTS), ["log_date"], touched)
+
+
+def run_stream(
+    deliveries: DataFrame, state: StreamState, checkpoint: str, available_now: bool = True, results: tuple[str, ...] = RESULTS
+):
+    """Start the streaming job; with ``available_now`` it processes what is there and stops.
+
+    ``results`` names what is kept current; a checkpoint and its state must always be used with the same.
+    """
     writer = deliveries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: _process_batch(state, df, batch_id)
+        lambda df, batch_id: process_batch(state, df, batch_id, results)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
