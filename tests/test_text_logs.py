@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 from builders import day, line, uid
-from trailboard.__main__ import main
+from trailboard.__main__ import dates_to_read, main
 from trailboard.plans import camera, jobs
 from trailboard.plans.store import SummaryStore
 from trailboard.sources.textlogs import load_log_folder
@@ -92,3 +92,24 @@ def test_empty_file_marks_its_date_as_delivered(spark):
     write_file(root, "inbox/node-000/safari-sessions-20261209.log", big_day(9, 5))
     tables = load_log_folder(spark, root)
     assert jobs.dates_with_logs(tables, [day(8), day(9), day(10)]) == {day(8), day(9)}
+
+
+def test_only_files_of_the_dates_needed_are_read_and_dates_can_be_done_again(spark):
+    root, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    store = SummaryStore(spark, tempfile.mkdtemp(prefix="run-"))
+    for d in range(1, 10):
+        write_file(root, f"inbox/node-000/safari-sessions-202612{d:02d}.log", big_day(d, 20))
+    args = ["user", "--logs", root, "--store", store.root, "--out", out]
+    assert main([*args, "--as-of", "2026-12-08", "--from", "2026-12-07"]) == 0
+    needed = dates_to_read(store, jobs.USER, day(9), day(9), [])
+    assert needed == [day(9)]
+    tables = load_log_folder(spark, root, dates=needed)
+    assert [os.path.basename(x) for x in tables.log_lines.inputFiles()] == ["safari-sessions-20261209.log"]
+    assert tables.log_files.count() == 1 and tables.log_lines.count() == 20
+    assert load_log_folder(spark, root, dates=[]).log_lines.count() == 0
+    # A corrected file changes the stored summary only when its date is done again.
+    write_file(root, "inbox/node-000/safari-sessions-20261205.log", [line(uid(1), uid(1, 1), 1, 9)])
+    assert main([*args, "--as-of", "2026-12-09"]) == 0
+    assert store.load("user_top10", [day(5)]).count() > 1
+    assert main([*args, "--as-of", "2026-12-09", "--redo", "2026-12-05"]) == 0
+    assert [r.nb_pics for r in store.load("user_top10", [day(5)]).collect()] == [9]

@@ -22,12 +22,25 @@ between the two reads of a file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import datetime as dt
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailboard.functions.dates import log_file_name
 from trailboard.sources.tables import RUN_HISTORY_SCHEMA, LogTables
 
 
+def _reader(spark: SparkSession, dates: Iterable[dt.date] | None) -> DataFrameReader:
+    """A reader of a folder tree; with ``dates``, of the log files named for these dates alone."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if dates is None:
+        return reader
+    # The name of no file, "-", keeps the pattern valid when there are no dates.
+    return reader.option("pathGlobFilter", "{" + ",".join(["-", *map(log_file_name, sorted(dates))]) + "}")
+
+
 def _file_id(path, mtime):
     return F.xxhash64(path, mtime)
 
@@ -58,8 +71,8 @@ def _zero_length_files(spark: SparkSession, uris: list[str]) -> list[tuple[str,
     return out
 
 
-def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_id, file_path, arrived_at) for every file under ``folder``, empty files included.
+def list_log_files(spark: SparkSession, folder: str, dates: Iterable[dt.date] | None = None) -> DataFrame:
+    """(file_id, file_path, arrived_at) for every file under ``folder`` (of ``dates``), empty files included.
 
     Non-empty files and their modification times come from a distributed
     listing (``binaryFile`` without its content column reads no bytes).
@@ -67,7 +80,7 @@ def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     to the scan's full file list and stat'ed one by one (an empty delivery
     still marks its date as delivered).
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    scan = _reader(spark, dates).format("binaryFile").load(folder)
     sized = scan.select(_path_key(F.col("path"), False).alias("file_path"), F.col("modificationTime").alias("arrived_at"))
     every = spark.createDataFrame([(u,) for u in scan.inputFiles()], "uri string")
     keyed = every.select("uri", _path_key(F.col("uri"), True).alias("file_path"))
@@ -81,10 +94,10 @@ def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(_file_id(F.col("file_path"), F.col("arrived_at")).alias("file_id"), "file_path", "arrived_at")
 
 
-def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(line_id, file_id, line_no, line) for every line of every file under ``folder``."""
+def read_log_lines(spark: SparkSession, folder: str, dates: Iterable[dt.date] | None = None) -> DataFrame:
+    """(line_id, file_id, line_no, line) for every line of every file under ``folder`` (of ``dates``)."""
     raw = (
-        spark.read.option("recursiveFileLookup", "true")
+        _reader(spark, dates)
         .text(folder)
         .select(
             _path_key(F.col("_metadata.file_path"), True).alias("file_path"),
@@ -106,16 +119,19 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select(F.xxhash64("file_id", "line_no").alias("line_id"), "file_id", "line_no", "line")
 
 
-def load_log_folder(spark: SparkSession, folder: str, run_history: DataFrame | None = None) -> LogTables:
+def load_log_folder(
+    spark: SparkSession, folder: str, run_history: DataFrame | None = None, dates: Iterable[dt.date] | None = None
+) -> LogTables:
     """The input tables of a folder of delivered log files.
 
+    With ``dates``, files are chosen by name, and those of other dates are never opened.
     ``run_history`` defaults to empty: every window date then counts as
     unprocessed unless a summary store says otherwise.
     """
     history = run_history if run_history is not None else spark.createDataFrame([], RUN_HISTORY_SCHEMA)
     return LogTables(
         spark=spark,
-        log_files=list_log_files(spark, folder),
-        log_lines=read_log_lines(spark, folder),
+        log_files=list_log_files(spark, folder, dates),
+        log_lines=read_log_lines(spark, folder, dates),
         run_history=history,
     )
