@@ -87,7 +87,7 @@ def test_byte_bpe_encodes_like_the_library_and_decodes_to_the_text(spark):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     pick = random.Random(1)
-    rows = ["".join(pick.choice("  \n\t'''srelvtmd aé9١中.,! \x1c😀") for _ in range(pick.randint(0, 40))) for _ in range(300)]
+    rows = ["".join(pick.choice("  \n\t\0'''srelvtmd aé9١中.,! \x1c😀") for _ in range(pick.randint(0, 40))) for _ in range(300)]
     rows += ["a" * 3000, "'ll" * 300, "", None]
     bpe = byte_bpe.ByteBpe(spark, path)
     ids = spark.createDataFrame([(t,) for t in rows], "text string").select("text", bpe.encode(F.col("text")).alias("ids"))

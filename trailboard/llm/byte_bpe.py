@@ -3,21 +3,22 @@
 Texts are cut into pieces first. Instead of a regular expression, every character becomes one of a
 few classes, and a small automaton over those classes says where a piece starts. Its transition
 functions compose associatively, so blocks of text are scanned side by side for every state they
-could begin in, and joined afterwards. Each distinct piece is merged once and then looked up.
+could begin in, and joined afterwards. Each distinct piece is merged once and then looked up; new
+pieces go through the pair merging of the tokenizer library together.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from trailboard.llm.batches import bounded_batches, documents, steps, utf8
 
@@ -28,8 +29,8 @@ LETTER, NUMBER, OTHER, SPACES, LAST_SPACE, LAST_BLANK, SHORT, LONG = range(8)
 # includes, white space, and a contraction with one or two letters to come.
 FREE, IN_LETTERS, IN_NUMBERS, IN_OTHER, AFTER_SPACE, IN_SPACES, ONE_LEFT, TWO_LEFT = range(8)
 WHITE_SPACE = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-#: Distinct pieces that a worker remembers.
-CACHE = 600_000
+#: A worker remembers distinct pieces of about so many bytes together.
+CACHE_BYTES = 6 << 20
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
@@ -105,11 +106,11 @@ def piece_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary(dict):
-    """Token ids (as little-endian 32-bit integers) of pieces; a missing piece is merged on first use."""
+    """Token ids (as little-endian 32-bit integers) of the pieces seen so far."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        self.held, self.ranks = 0, ranks
         size = max(ranks.values(), default=-1) + 1
         tokens = [b""] * size
         for token, rank in ranks.items():
@@ -118,53 +119,29 @@ class Vocabulary(dict):
         self.offsets = np.cumsum(self.widths) - self.widths
         self.content = np.frombuffer(b"".join(tokens), np.uint8)
 
-    def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= CACHE:
-            self.clear()
-        merged = np.array([self.ranks[x] for x in self.merged(piece)], "<i4").tobytes()
-        if len(piece) <= 64:
-            self[piece] = merged
-        return merged
-
-    def merged(self, piece: bytes) -> list[bytes]:
-        """The tokens of a piece: the adjacent pair of lowest rank, the first of equals, is joined until none is known."""
-        if piece in self.ranks:
-            return [piece]
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        if len(parts) > 200:
-            return self._merged_long(parts)
-        rank, none = self.ranks.get, len(self.ranks)
-        pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
-        while pairs and (least := min(pairs)) < none:
-            i = pairs.index(least)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del pairs[i]
-            if i < len(pairs):
-                pairs[i] = rank(parts[i] + parts[i + 1], none)
-            if i:
-                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
-        return parts
-
-    def _merged_long(self, parts: list[bytes]) -> list[bytes]:
-        """The same with a queue of pairs, for pieces so long that searching them all each time is slow."""
-        rank, size = self.ranks.get, len(parts)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        queue = [(r, i) for i in range(size - 1) if (r := rank(parts[i] + parts[i + 1])) is not None]
-        heapq.heapify(queue)
-        while queue:
-            r, i = heapq.heappop(queue)
-            j = after[i]
-            if not parts[i] or j >= size or rank(parts[i] + parts[j]) != r:
-                continue  # one of the two was joined to another part since
-            parts[i] += parts[j]
-            parts[j] = b""
-            after[i] = after[j]
-            if after[j] < size:
-                before[after[j]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < size and (r := rank(parts[a] + parts[b])) is not None:
-                    heapq.heappush(queue, (r, a))
-        return [x for x in parts if x]
+    def _merging(self, pattern: str) -> Encoding:
+        return Encoding("pieces", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def parted(self) -> Encoding:
+        """Merges pieces with zero bytes between them; they are cut already, so the pattern only keeps these apart."""
+        return self._merging("[^\\x00]+|\\x00")
+
+    @cached_property
+    def whole(self) -> Encoding:
+        """Merges one piece of any content."""
+        return self._merging("(?s:.+)")
+
+    def learn(self, pieces: set[bytes]) -> None:
+        """Merge new pieces: in one call with a zero byte after each, those that hold one themselves alone."""
+        self.held += sum(map(len, pieces))
+        plain = [piece for piece in pieces if b"\0" not in piece]
+        ids = np.array(self.parted.encode_ordinary(b"".join(piece + b"\0" for piece in plain).decode()), "<i4")
+        ends = (4 * np.flatnonzero(ids == self.ranks[b"\0"])).tolist()
+        content = ids.tobytes()
+        self.update((piece, content[a:b]) for piece, a, b in zip(plain, [0, *(end + 4 for end in ends)], ends, strict=False))
+        for piece in pieces.difference(plain):
+            self[piece] = np.array(self.whole.encode_ordinary(piece.decode()), "<i4").tobytes()
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and where each text's ids start."""
@@ -176,7 +153,13 @@ class Vocabulary(dict):
         first = np.searchsorted(leads, np.unique(starts[:-1][np.diff(starts) > 0]))
         bounds = np.append(leads[piece_starts(points, first)], len(data))
         edges = bounds.tolist()
-        merged = list(map(self.__getitem__, [raw[a:b] for a, b in zip(edges, edges[1:], strict=False)]))
+        pieces = [raw[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+        if self.held > CACHE_BYTES:
+            self.clear()
+            self.held = 0
+        if new := set(pieces).difference(self):
+            self.learn(new)
+        merged = list(map(self.__getitem__, pieces))
         before = np.concatenate([[0], np.cumsum(np.fromiter(map(len, merged), np.int64, len(merged)) // 4)])
         return np.frombuffer(b"".join(merged), "<i4"), before[np.searchsorted(bounds, starts)]
 

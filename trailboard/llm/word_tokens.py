@@ -15,8 +15,8 @@ from trailboard.llm.batches import bounded_batches, steps, utf8
 
 #: Id that ends every document.
 END = 1
-#: Words that a worker remembers.
-CACHE = 600_000
+#: A worker remembers distinct words of about so many bytes together.
+CACHE_BYTES = 6 << 20
 #: What the vocabulary adds to a token at the end of a word.
 WORD_END = "</w>"
 
@@ -38,6 +38,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__({b"": b""})
+        self.held = 0
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.merges = Tokenizer(self.tokenizer.model)
@@ -83,11 +84,12 @@ class WordIds(dict):
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text. The tokenizer ignores case, so A-Z are looked up in lower case."""
-        if len(self) > CACHE:
+        if self.held > CACHE_BYTES:
             self.clear()
-            self[b""] = b""
+            self[b""], self.held = b"", 0
         split = [text.lower().replace(b"\n", b" ").split(b" ") for text in texts]
         if new := list(set().union(*split).difference(self)):
+            self.held += sum(map(len, new))
             self.learn(new)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
