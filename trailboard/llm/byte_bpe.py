@@ -30,7 +30,7 @@ LETTER, NUMBER, OTHER, SPACES, LAST_SPACE, LAST_BLANK, SHORT, LONG = range(8)
 FREE, IN_LETTERS, IN_NUMBERS, IN_OTHER, AFTER_SPACE, IN_SPACES, ONE_LEFT, TWO_LEFT = range(8)
 WHITE_SPACE = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 #: A worker remembers distinct pieces of about so many bytes together.
-CACHE_BYTES = 6 << 20
+CACHE_BYTES = 3 << 19
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
