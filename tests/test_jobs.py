@@ -100,9 +100,8 @@ def test_report_files(spark, folder):
     jobs.run_job(tables, new_store(spark), jobs.USER, day(7), out)
     cam = os.path.join(out, "camera_top100_20261207.txt")
     usr = os.path.join(out, "user_top_10_20261207.txt")
-    cam_parts = sorted(glob.glob(os.path.join(cam, "part-*")))
-    assert len(cam_parts) == 1
-    cam_lines = open(cam_parts[0]).read().splitlines()
+    assert os.path.isfile(cam)
+    cam_lines = open(cam).read().splitlines()
     assert [int(x.split("|")[0]) for x in cam_lines] == sorted(int(x.split("|")[0]) for x in cam_lines)
     usr_lines = [x for p in sorted(glob.glob(os.path.join(usr, "part-*"))) for x in open(p).read().splitlines()]
     assert usr_lines == sorted(usr_lines)

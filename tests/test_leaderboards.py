@@ -196,7 +196,7 @@ def test_parity_differences_show_what_the_fixes_change(spark):
 def test_report_line_queries_write_ordered_report_files(spark, folder):
     cam = camera.camera_report_lines(spark, folder, as_of=AS_OF)
     files = cam.inputFiles()
-    assert files and all("/camera_top100_20261207.txt/part-" in f for f in files) and len(files) == 1
+    assert len(files) == 1 and files[0].endswith("/camera_top100_20261207.txt")
     written = [r.value for r in spark.read.text(files[0]).collect()]
     assert [int(x.split("|")[0]) for x in written] == sorted(int(x.split("|")[0]) for x in written)
     usr = users.user_report_lines(spark, folder, as_of=AS_OF)

@@ -12,13 +12,15 @@ bounded group), so no group ever grows with the data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailboard.functions.fields import NIL_UUID
 from trailboard.functions.text import float_text, pair_list
 from trailboard.operators.topk import CAMERA_K, camera_window_rank
+from trailboard.plans.storage import publish_part
 
 CAMERA_PAD = f"{NIL_UUID}:0,"
 CAMERA_REPORT_PREFIX = "camera_top100_"
@@ -69,11 +71,34 @@ def write_report(lines: DataFrame, path: str, key: str, single_file: bool) -> No
     """Write ``line`` ascending by ``key`` as text.
 
     ``single_file`` suits reports with a bounded number of lines (one per camera
-    id); the user report is range-partitioned by the sort and written as ordered
-    part files instead, so no single task holds all users.
+    id) and gives one plain file; the user report is range-partitioned by the sort
+    and written as a folder of ordered part files instead, so no single task holds
+    all users.
     """
-    ordered = lines.repartition(1).sortWithinPartitions(key) if single_file else lines.orderBy(key)
-    ordered.select("line").write.mode("overwrite").text(path)
+    if single_file:
+        parts = f"{path}-{uuid.uuid4().hex}"
+        lines.repartition(1).sortWithinPartitions(key).select("line").write.text(parts)
+        publish_part(lines.sparkSession, parts, path)
+    else:
+        lines.orderBy(key).select("line").write.mode("overwrite").text(path)
+
+
+def numbered_text(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, line) of a written report; part files form one text in the order of their names.
+
+    Lines are numbered within each split of a file; the splits, a few for each part, give the offsets.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("_part"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("_part", "_start").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.orderBy("_part", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    line_no = (F.col("_at") - F.col("_first") + F.col("_before") + 1).alias("line_no")
+    return lines.join(offsets, ["_part", "_start"]).select(line_no, "line")
 
 
 def read_report(spark, path: str, key: str, key_type: str) -> DataFrame:

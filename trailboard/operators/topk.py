@@ -128,9 +128,13 @@ def user_window_entries(entries: DataFrame, keys: tuple[str, ...] = ()) -> DataF
     return entries.select(*keys, "user_id", "session_id", "nb_pics").distinct()
 
 
+def user_window_rank(distinct: DataFrame, k: int = USER_K, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The first k of the distinct (session, sum) entries of each user; other columns stay."""
+    return _ranked(distinct, [*keys, "user_id"], user_order(), k)
+
+
 def user_window_top(entries: DataFrame, k: int = USER_K, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per user, the first k distinct (session, sum) entries; zeros included."""
-    distinct = user_window_entries(entries, keys)
-    return _ranked(distinct, [*keys, "user_id"], user_order(), k).select(
+    return user_window_rank(user_window_entries(entries, keys), k, keys).select(
         *keys, "user_id", F.col("rank").cast("int").alias("rank"), "session_id", "nb_pics"
     )

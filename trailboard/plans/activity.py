@@ -84,6 +84,27 @@ FROM a JOIN f USING (user_id) GROUP BY log_date
 """)
 
 
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users who first played on a day, how many played again each number of days later."""
+    rows = agg.without_nil_user(session_log(load(spark, folder)))
+    users = rows.groupBy("user_id").agg(F.collect_set("log_date").alias("days"))  # one entry a day at most
+    first = F.array_min("days").alias("first_date")
+    played = users.select(first, F.explode("days").alias("day")).groupBy("first_date", F.date_diff("day", "first_date").alias("days_after"))
+    counted = played.agg(F.count("*").alias("users"))
+    cohort = F.max("users").over(Window.partitionBy("first_date"))  # all of them played on the first day
+    return counted.withColumn("cohort", cohort).withColumn("share", F.col("users") / F.col("cohort"))
+
+
+USER_RETENTION_SQL = with_upload_rows(f"""
+a AS (SELECT DISTINCT user_id, log_date FROM upload_rows WHERE {_NON_NIL}),
+f AS (SELECT user_id, min(log_date) AS first_date FROM a GROUP BY user_id),
+c AS (SELECT first_date, count(*) AS cohort FROM f GROUP BY first_date)
+SELECT first_date, CAST(log_date - first_date AS INTEGER) AS days_after, count(*) AS users, any_value(cohort) AS cohort,
+       count(*) / any_value(cohort) AS share
+FROM a JOIN f USING (user_id) JOIN c USING (first_date) GROUP BY ALL
+""")
+
+
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per log date and session: uploads, players, cameras, pictures and the largest count."""
     return agg.session_summary(session_log(load(spark, folder)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailboard.operators import aggregates as agg
-from trailboard.operators import report, topk
+from trailboard.operators import adjusted, report, topk
 from trailboard.plans.context import load, resolve_as_of, run_folder, window_rows
 from trailboard.sources.lines import session_log, with_upload_rows
 
@@ -243,6 +243,11 @@ FROM daily
 """)
 
 
+def camera_avg_adjusted(spark: SparkSession, folder: str) -> DataFrame:
+    """Average pictures per upload of each camera, adjusted for who used it."""
+    return adjusted.camera_avg_adjusted(agg.without_nil_user(session_log(load(spark, folder))))
+
+
 def camera_pics_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Per camera, how many uploads reported each number of pictures."""
     return agg.camera_pics_histogram(session_log(load(spark, folder)))

@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailboard.functions.dates import window_dates
+from trailboard.functions.dates import log_date_of_path, window_dates
 from trailboard.operators import aggregates as agg
 from trailboard.operators import report, topk
 from trailboard.plans.camera import CAMERA_DAILY_TOP100_SQL, CAMERA_LINES_BODY
@@ -116,6 +116,17 @@ def run_job(
     return report.read_report(tables.spark, path, job.key, "smallint" if job.key == "camera_id" else "string")
 
 
+def files_known(log_files: DataFrame, commits: DataFrame) -> DataFrame:
+    """(file_id, log_date): for each date of ``commits``, its files in effect at ``committed_at``."""
+    deliveries = (
+        log_files.withColumn("log_date", log_date_of_path(F.col("file_path")))
+        .join(F.broadcast(commits), "log_date")
+        .where(F.col("arrived_at") <= F.col("committed_at"))
+    )
+    latest = deliveries.groupBy("file_path", "log_date").agg(F.max(F.struct("arrived_at", "file_id")).alias("v"))
+    return latest.select(F.col("v.file_id").alias("file_id"), "log_date")
+
+
 def rebuild_committed(
     tables: LogTables, store: SummaryStore, job: Job, dates: list[dt.date] | None = None
 ) -> list[dt.date]:
@@ -134,14 +145,7 @@ def rebuild_committed(
     dates = sorted(r[0] for r in commits.select("log_date").collect())
     if not dates:
         return []
-    deliveries = (
-        tables.log_files.join(dated_files(tables.log_files).select("file_path", "log_date"), "file_path")
-        .join(F.broadcast(commits), "log_date")
-        .where(F.col("arrived_at") <= F.col("committed_at"))
-    )
-    known = deliveries.groupBy("file_path", "log_date").agg(
-        F.max(F.struct("arrived_at", "file_id")).alias("v")
-    ).select(F.col("v.file_id").alias("file_id"), "log_date")
+    known = files_known(tables.log_files, commits)
     store.write(job.name, job.daily(rows_of_files(tables, known)), dates, committed_at=commits)
     return dates
 
@@ -163,7 +167,20 @@ def backfill(
     report_dir: str | None = None,
     days_per_pass: int = 7,
 ) -> tuple[DataFrame, dict[dt.date, list[dt.date]]]:
-    """Reports for every as_of in start..end sharing one store; returns (lines, failed days).
+    """Reports for every as_of in start..end sharing one store, as :func:`issue_reports` makes them."""
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    return issue_reports(tables, store, job, days, report_dir, days_per_pass)
+
+
+def issue_reports(
+    tables: LogTables,
+    store: SummaryStore,
+    job: Job,
+    days: list[dt.date],
+    report_dir: str | None = None,
+    days_per_pass: int = 7,
+) -> tuple[DataFrame, dict[dt.date, list[dt.date]]]:
+    """Reports for every as_of in ``days`` sharing one store; returns (lines, failed days).
 
     A day whose window lacks a log file gets no report and is listed with its
     missing dates; the other days go on. Every needed date is summarised once
@@ -172,8 +189,7 @@ def backfill(
     window holds it, then ranked per (as_of, key), so one shuffle never holds
     more than that many days' windows however long the backfill is.
     """
-    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    span = window_dates(start)[:-1] + days
+    span = {w for d in days for w in window_dates(d)}
     done = set(store.processed(job.name))
     have = dates_with_logs(tables, span) | done
     failed = {d: [w for w in window_dates(d) if w not in have] for d in days}

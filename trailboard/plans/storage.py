@@ -11,7 +11,7 @@ commit protocol, without deleting folders by hand.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def publish_part(spark: SparkSession, parts: str, path: str) -> None:
+    """Move the only part file of the folder ``parts``, written in this run, to ``path``; the folder goes.
+
+    A file of an earlier run at ``path`` is replaced in one step, so readers see the old or the new one.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = hadoop.Path(parts)
+    fs = folder.getFileSystem(conf)
+    part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(part, fs.makeQualified(hadoop.Path(path)), options)
+    fs.delete(folder, True)
+
+
 def with_markers(data: DataFrame, touched: DataFrame, partition_cols: list[str]) -> DataFrame:
     """``data`` plus one all-null row per partition value in ``touched``.
 
@@ -70,6 +85,3 @@ def read_table(spark: SparkSession, path: str, schema: StructType, marker: str)
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).where(F.col(marker).isNotNull())
 
-
-def date_filter(column: str, dates) -> Column:
-    return F.col(column).isin(list(dates))
