@@ -213,14 +213,64 @@ def test_context_tree_scores_and_word_baseline(docs, texts):
 
 def test_context_tree_probabilities_add_up_to_one():
     data = np.frombuffer(b"some text and some more text\n", np.uint8)
-    table = np.zeros(context_tree.SLOTS, np.uint32)
     strings = context_tree.strings(data, np.array([0, len(data)]))
-    weighed = context_tree._weighed(pa.table({"string": strings.view(np.int64), "n": np.ones(len(data), np.int64)})).to_pydict()
-    for slot, entry in zip(weighed["slot"], weighed["entry"], strict=True):
-        if slot >= 0:
-            table[slot] = entry
     every = (strings[7] & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
-    assert np.exp(context_tree.ContextTree(table).log_probability(every)).sum() == pytest.approx(1, abs=1e-3)
+    text = np.unique(np.concatenate([strings, every]))
+    chances, shorter = context_tree.weigh(text, np.isin(text, strings).astype(float))
+    # The text is short: sum the decisions of all groups as Spark does for many.
+    key, group = np.unique(shorter.key, return_inverse=True)
+    tree = context_tree.ContextTree.of(context_tree.Decisions(key, *(np.bincount(group, x) for x in shorter[1:])))
+    own = np.isin(text, every)
+    assert np.exp(tree.log_probability(text[own], chances[own])).sum() == pytest.approx(1, abs=1e-3)
+
+
+def plain_context_tree(training: list[bytes], texts: list[bytes]) -> list[float]:
+    """Log10 probabilities by a context tree that keeps every decision in a dictionary."""
+
+    def path(text: bytes, i: int):
+        context = bytes(text[i - k] if i >= k else 10 for k in range(1, 6))
+        for bit in range(8):
+            yield context, 1 << bit | text[i] >> (8 - bit), text[i] >> (7 - bit) & 1
+
+    counts = collections.defaultdict(lambda: [0, 0])
+    for text in training:
+        for i in range(len(text)):
+            for context, prefix, one in path(text, i):
+                for depth in range(6):
+                    counts[context[:depth], prefix][one] += 1
+    longer, weight = collections.defaultdict(float), {}
+    for (context, prefix), (zeros, ones) in sorted(counts.items(), key=lambda x: -len(x[0][0])):
+        own = both = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) < 5:
+            below = longer[context, prefix]
+            weight[context, prefix] = 1 / (1 + math.exp(min(below - own, 50)))
+            both = np.logaddexp(own, below) - math.log(2)
+        longer[context[:-1], prefix] += both if context else 0
+    scores = []
+    for text in texts:
+        total = 0.0
+        for i in range(len(text)):
+            for context, prefix, one in path(text, i):
+                chance = None
+                for depth in range(5, -1, -1):
+                    at = context[:depth], prefix
+                    if at in counts:
+                        own = (counts[at][1] + 0.5) / (sum(counts[at]) + 1)
+                        chance = own if chance is None else weight[at] * own + (1 - weight[at]) * chance
+                chance = 0.5 if chance is None else chance
+                total += math.log10(max(chance if one else 1 - chance, 1e-9))
+        scores.append(total)
+    return scores
+
+
+@pytest.mark.parametrize("frequent", [1 << 22, 300, 0])
+def test_context_tree_keeps_every_decision(docs, texts, monkeypatch, frequent):
+    monkeypatch.setattr(context_tree, "FREQUENT_STRINGS", frequent)
+    monkeypatch.setattr(context_tree, "STEP_STRINGS", 100)
+    data = {k: b" ".join((t or "").encode().lower().split()) + b"\n" for k, t in texts}
+    expected = plain_context_tree([t for k, t in data.items() if k % 5 != 1], list(data.values()))
+    rows = context_tree.scored(docs, docs.where("doc_id % 5 != 1"), others=docs.where("doc_id % 5 = 1")).collect()
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(dict(zip(data, expected, strict=True)), rel=1e-5)
 
 
 def test_pipeline_keeps_clean_documents_and_columns(spark, tmp_path, docs):

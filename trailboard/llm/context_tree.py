@@ -5,14 +5,17 @@ bytes, a Krichevsky-Trofimov estimator holds the odds seen in training, and ever
 own estimate against those of the contexts that extend it by how well either would have coded the
 training text. A byte's code length mixes all depths with these weights.
 
-Counting, weighing and scoring are separate passes. Tasks count distinct six-byte strings, Spark
-adds them up over all training texts, and the subtree of each nearest byte is weighed on its own.
-The finished decisions are hashed into a table of fixed size, which every scoring task can hold.
+Counting, weighing and scoring are separate passes. Tasks count distinct six-byte strings and Spark adds
+them up over all texts. Contexts with the same nearest byte are weighed together, which also gives what
+they say of each string; the decisions of shorter contexts are few. No decision is left out, so
+what the tree knows grows with the training texts. Every task looks up the frequent strings; the
+others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +24,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailboard.llm.batches import bounded_batches, documents, fold, steps, utf8
-from trailboard.llm.rolling import between, mixed, prefixes
+from trailboard.llm.rolling import between, prefixes
 from trailboard.operators.lineage import written
 
 DEPTH = 5
 END = 10
-#: Slots of the table of decisions, 4 bytes each. More decisions than slots: the more frequent one stays.
-SLOTS = 1 << 23
+#: Nearest bytes shared by the contexts that are weighed together.
+SHARED = 1
 #: Words frequent enough to be looked up in every task, at most.
 FREQUENT = 1_000_000
+#: The same for six-byte strings.
+FREQUENT_STRINGS = 1 << 22
 #: Text in which equal strings are counted or scored once.
 STEP_BYTES = 2 << 20
-_SCALE = 2000.0  # steps of a stored logit
+#: Strings that are weighed at a time, if they end with a whole group.
+STEP_STRINGS = 1 << 18
 
 
 class Stream(NamedTuple):
@@ -84,12 +90,6 @@ def strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total
 
 
-def _slots(contexts: np.ndarray, depth: int, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slot and check value (1 to 255) of decisions: the bits of a byte so far, after a context."""
-    value = mixed(((contexts << np.uint64(8)) | prefix) + np.uint64((depth + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
-    return (value & np.uint64(SLOTS - 1)).astype(np.int64), ((value >> np.uint64(40)) % np.uint64(255) + np.uint64(1)).astype(np.uint32)
-
-
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x >= 0.5, by Stirling's series after five steps up."""
     shift = np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4))
@@ -102,74 +102,123 @@ def _estimator(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def _decisions(contexts: np.ndarray, depth: int, prefix: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weight: np.ndarray) -> pa.Table:
-    """Rows of the table: the logit of a one bit and the weight of this context against longer ones."""
-    slot, check = _slots(contexts, depth, prefix)
-    logit = np.clip(np.round(np.log((ones + 0.5) / (zeros + 0.5)) * _SCALE), -32767, 32767).astype(np.int64) + 32768
-    entry = (check.astype(np.int64) << 24) | (np.round(weight * 255).astype(np.int64) << 16) | logit
-    return pa.table({"slot": slot, "entry": entry, "n": zeros + ones})
+class Decisions(NamedTuple):
+    """Binary decisions after contexts of one length, and what training saw of them."""
 
+    key: np.ndarray  # sorted: the context, nearest byte first, then a one and the bits of the byte so far
+    zeros: np.ndarray
+    ones: np.ndarray
+    longer: np.ndarray  # log probability that longer contexts give the counted bits
 
-def _weighed(table: pa.Table) -> pa.Table:
-    """Decisions of all contexts that share the nearest byte, and their sums for the empty context.
+    def weighed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Chance of a one bit (NaN: never seen), weight against longer contexts and log probability of both together."""
+        own, n = _estimator(self.zeros, self.ones), self.zeros + self.ones
+        chance = np.where(n > 0, (self.ones + 0.5) / (n + 1), np.nan)
+        return chance, 1 / (1 + np.exp(np.clip(self.longer - own, -50, 50))), np.logaddexp(own, self.longer) - np.log(2)
 
-    The latter come as rows with slot -1 - prefix: counts in ``entry`` (zeros) and ``n`` (ones), and the
-    log probability of the longer contexts in ``longer``.
-    """
-    text, n = table["string"].to_numpy().astype(np.uint64), table["n"].to_numpy().astype(float)
-    key, zeros, ones = [], [], []
+    def shortened(self) -> tuple[Decisions, np.ndarray]:
+        """The decisions after contexts without their farthest byte, and which of them each one adds to."""
+        key, group = np.unique((self.key >> np.uint64(16) << np.uint64(8)) | (self.key & np.uint64(255)), return_inverse=True)
+        return Decisions(key, *(np.bincount(group, x, len(key)) for x in self[1:])), group
+
+
+def _mixed(longer: np.ndarray, own: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Chance of a one bit by a context and those that extend it, as far as they were seen."""
+    return np.where(np.isnan(own), longer, np.where(np.isnan(longer), own, weight * own + (1 - weight) * longer))
+
+
+def _bits(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the last byte: a one followed by the bits before it, and whether it is set."""
+    byte = text & np.uint64(255)
     for bit in range(8):
-        prefix = np.uint64(1 << bit) | ((text & np.uint64(255)) >> np.uint64(8 - bit))
-        one = (text >> np.uint64(7 - bit)) & np.uint64(1) == 1
-        key.append((text & ~np.uint64(255)) | prefix)
-        ones.append(np.where(one, n, 0))
-        zeros.append(np.where(one, 0, n))
-    key, zeros, ones = (np.concatenate(x) for x in (key, zeros, ones))
-    longer, found = np.zeros(len(key)), []
-    for depth in range(DEPTH, -1, -1):
-        dropped = np.uint64(8 * (DEPTH - depth))
-        context, prefix = key >> np.uint64(8) >> dropped, key & np.uint64(255)
-        _, first, group = np.unique((context << np.uint64(8)) | prefix, return_index=True, return_inverse=True)
-        key = key[first]
-        context, prefix = context[first], prefix[first]
-        zeros, ones, longer = (np.bincount(group, x, len(first)) for x in (zeros, ones, longer))
-        if not depth:
-            found.append(pa.table({"slot": -1 - prefix.astype(np.int64), "entry": zeros.astype(np.int64), "n": ones, "longer": longer}))
-            break
-        own = _estimator(zeros, ones)
-        weight = np.ones(len(own)) if depth == DEPTH else 1 / (1 + np.exp(np.clip(longer - own, -50, 50)))
-        rows = _decisions(context, depth, prefix, zeros, ones, weight)
-        found.append(rows.append_column("longer", pa.array(np.zeros(len(own)))))
-        longer = own if depth == DEPTH else np.logaddexp(own, longer) - np.log(2)
-    return pa.concat_tables(found)
+        yield np.uint64(1 << bit) | (byte >> np.uint64(8 - bit)), (byte >> np.uint64(7 - bit)) & np.uint64(1) == 1
+
+
+def weigh(text: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, Decisions]:
+    """Chances of a one at each bit of sorted strings by contexts of ``SHARED`` bytes and more, and the decisions of the next shorter ones.
+
+    ``n`` is how often training saw each string. All strings with the same ``SHARED`` nearest bytes must be there.
+    """
+    chances, shorter = np.empty((len(text), 8), np.float32), []
+    for bit, (prefix, one) in enumerate(_bits(text)):
+        key, at = np.unique((text & ~np.uint64(255)) | prefix, return_inverse=True)
+        zeros, ones = np.bincount(at, np.where(one, 0, n), len(key)), np.bincount(at, np.where(one, n, 0), len(key))
+        decisions, chance = Decisions(key, zeros, ones, _estimator(zeros, ones)), np.full(len(key), np.nan)
+        group = np.arange(len(key))
+        for _ in range(DEPTH, SHARED - 1, -1):
+            own, weight, total = decisions.weighed()
+            chance = _mixed(chance, own[group], weight[group])
+            decisions, into = decisions._replace(longer=total).shortened()
+            group = into[group]
+        chances[:, bit] = chance[at]
+        seen = decisions.zeros + decisions.ones > 0
+        shorter.append([x[seen] for x in decisions])
+    return chances, Decisions(*(np.concatenate(x) for x in zip(*shorter, strict=True)))
+
+
+def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted strings with their chances, and decisions of shorter contexts as rows with ``string`` -1 - key."""
+
+    def rows(text: np.ndarray, n: np.ndarray, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
+        chances, shorter = weigh(text.view(np.uint64), n)
+        offsets = np.arange(len(text) + 1, dtype=np.int32) * 32
+        packed = pa.Array.from_buffers(pa.binary(), len(text), [None, pa.py_buffer(offsets), pa.py_buffer(chances)])
+        none = pa.nulls(len(text), pa.float64())
+        yield pa.RecordBatch.from_arrays([pa.array(text), pa.array(uses), packed, none, none, none], names)
+        none = [pa.nulls(len(shorter.key), kind) for kind in (pa.int64(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([pa.array(-1 - shorter.key.astype(np.int64)), *none, *map(pa.array, shorter[1:])], names)
+
+    names = ["string", "uses", "chances", "zeros", "ones", "longer"]
+    held, new = [], 0
+    for batch in batches:
+        held.append([x.to_numpy() for x in batch.columns])
+        new += len(batch)
+        if new >= STEP_STRINGS:
+            whole, new = [np.concatenate(x) for x in zip(*held, strict=True)], 0
+            near = whole[0] >> 8 * (DEPTH + 1 - SHARED)
+            cut = int(np.searchsorted(near, near[-1]))  # the last group may go on in the next batch
+            if cut:
+                yield from rows(*(x[:cut] for x in whole))
+            held = [[x[cut:] for x in whole]]
+    if held:
+        yield from rows(*(np.concatenate(x) for x in zip(*held, strict=True)))
 
 
 class ContextTree(NamedTuple):
-    """The hashed decisions: check value, weight and logit in the bytes of one integer."""
+    """The decisions after contexts shorter than ``SHARED`` bytes, longest first, as key, chance and weight."""
+
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-    table: np.ndarray
+    @classmethod
+    def of(cls, decisions: Decisions) -> ContextTree:
+        """From the decisions of the longest of these contexts."""
+        levels = []
+        for _ in range(SHARED):
+            chance, weight, total = decisions.weighed()
+            levels.append((decisions.key, chance, weight))
+            decisions, _ = decisions._replace(longer=total).shortened()
+        return cls(levels)
 
-    def log_probability(self, text: np.ndarray) -> np.ndarray:
+    def log_probability(self, text: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each string's last byte after the others."""
         total = np.zeros(len(text))
-        byte = text & np.uint64(255)
-        for bit in range(8):
-            prefix = np.uint64(1 << bit) | (byte >> np.uint64(8 - bit))
-            one, deeper = np.full(len(text), 0.5, np.float32), np.zeros(len(text), bool)
-            for depth in range(DEPTH, -1, -1):
-                slot, check = _slots(text >> np.uint64(8 * (DEPTH + 1 - depth)), depth, prefix)
-                entry = self.table[slot]
-                known = entry >> np.uint32(24) == check
-                own = 1 / (1 + np.exp(-((entry & np.uint32(65535)).astype(np.float32) - 32768) / np.float32(_SCALE)))
-                weight = np.where(deeper, ((entry >> np.uint32(16)) & np.uint32(255)).astype(np.float32) / 255, 1)
-                one = np.where(known, weight * own + (1 - weight) * one, one)
-                deeper |= known
-            total += np.log(np.clip(np.where((byte >> np.uint64(7 - bit)) & np.uint64(1) == 1, one, 1 - one), 1e-9, 1))
+        for bit, (prefix, is_one) in enumerate(_bits(text)):
+            one = chances[:, bit].astype(float)
+            for depth, (key, chance, weight) in zip(range(SHARED - 1, -1, -1), self.levels, strict=True):
+                if len(key):
+                    wanted = (text >> np.uint64(8 * (DEPTH + 1 - depth)) << np.uint64(8)) | prefix
+                    at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+                    one = _mixed(one, np.where(key[at] == wanted, chance[at], np.nan), weight[at])
+            one = np.where(np.isnan(one), 0.5, one)
+            total += np.log(np.clip(np.where(is_one, one, 1 - one), 1e-9, 1))
         return total
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct strings (kind 0) and words (kind 1) of all texts of a task, with their counts."""
+def _counted(batches: Iterator[pa.RecordBatch], learned: bool) -> Iterator[pa.RecordBatch]:
+    """Distinct strings (kind 0) and words (kind 1) of all texts of a task, with their counts.
+
+    ``uses`` counts all texts and ``n`` those that are learned from; words are only counted there.
+    """
     held: dict[int, list] = {0: [], 1: []}
 
     def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,13 +228,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows(kind: int) -> pa.RecordBatch:
         values, n = merged(kind)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), kind, np.int32)), pa.array(values.view(np.int64)), pa.array(n)], ["kind", "value", "n"])
+        columns = [np.full(len(n), kind, np.int32), values.view(np.int64), n if learned else np.zeros_like(n), n]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["kind", "value", "n", "uses"])
 
     for batch in batches:
         data, starts = utf8(batch[0])
         for row, end in steps(starts, STEP_BYTES):
             own = stream(data[starts[row] : starts[end]], starts[row : end + 1] - starts[row])
-            for kind, values in ((0, strings(own.data, own.starts)), (1, own.words)):
+            for kind, values in ((0, strings(own.data, own.starts)), (1, own.words))[: 1 + learned]:
                 held[kind].append(np.unique(values, return_counts=True))
                 if len(held[kind]) > 8:
                     held[kind] = [merged(kind)]
@@ -197,55 +247,75 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows(kind)
 
 
-def train(counts: DataFrame) -> ContextTree:
-    """The weighed tree of counted strings (``string, n``)."""
-    nearest = F.shiftright("string", 8 * DEPTH).alias("nearest")
-    weighed = counts.groupBy(nearest).applyInArrow(_weighed, "slot long, entry long, n double, longer double")
-    weighed, _ = written(weighed)
-    table = np.zeros(SLOTS, np.uint32)
-    # One row for each slot at most: the decision seen most often.
-    best = weighed.where("slot >= 0").groupBy("slot").agg(F.max(F.struct("n", "entry")).alias("best")).select(F.col("slot").cast("int"), F.col("best.entry").alias("entry"))
-    for batch in best.toArrow().to_batches():
-        table[batch["slot"].to_numpy()] = batch["entry"].to_numpy()
-    top = weighed.where("slot < 0").groupBy("slot").agg(F.sum("entry").alias("zeros"), F.sum("n").alias("ones"), F.sum("longer").alias("longer")).toPandas()
-    if len(top):
-        zeros, ones = top["zeros"].to_numpy(float), top["ones"].to_numpy(float)
-        weight = 1 / (1 + np.exp(np.clip(top["longer"].to_numpy() - _estimator(zeros, ones), -50, 50)))
-        prefix = (-1 - top["slot"].to_numpy()).astype(np.uint64)
-        rows = _decisions(np.zeros(len(top), np.uint64), 0, prefix, zeros, ones, weight)
-        table[rows["slot"].to_numpy()] = rows["entry"].to_numpy()
-    return ContextTree(table)
-
-
-def scored(docs: DataFrame, training: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def _coded(strings: DataFrame) -> tuple[DataFrame, ContextTree]:
+    """The stored strings (``string, uses, chances``) of counted ones (``string, n, uses``), and the tree that completes them."""
+    tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = strings.repartition(tasks, F.shiftright("string", 8 * (DEPTH + 1 - SHARED))).sortWithinPartitions("string")
+    rows, _ = written(near.select("string", "n", "uses").mapInArrow(_weighed, "string long, uses long, chances binary, zeros double, ones double, longer double"))
+    top = rows.where("string < 0").groupBy((-1 - F.col("string")).alias("key")).agg(*(F.sum(x).alias(x) for x in Decisions._fields[1:]))
+    key, *sums = (x.to_numpy() for x in top.toArrow().sort_by("key").columns)
+    return rows.where("string >= 0").select("string", "uses", "chances"), ContextTree.of(Decisions(key.astype(np.uint64), *sums))
+
+
+def _logs(strings: DataFrame, tree: ContextTree) -> DataFrame:
+    """``string`` and the log10 probability of its last byte, ``log``."""
+    shared = strings.sparkSession.sparkContext.broadcast(tree)
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = np.frombuffer(utf8(batch["chances"])[0], np.float32).reshape(-1, 8)
+            logs = shared.value.log_probability(batch["string"].to_numpy().astype(np.uint64), chances) / np.log(10)
+            yield pa.RecordBatch.from_arrays([batch["string"], pa.array(logs)], ["string", "log"])
+
+    return strings.select("string", "chances").mapInArrow(complete, "string long, log double")
+
+
+def scored(docs: DataFrame, training: DataFrame, text: str = "text", key: str = "doc_id", others: DataFrame | None = None) -> DataFrame:
     """Scores of the texts of ``docs`` under a tree and a word table learned from those of ``training``.
 
     Returns ``key, n_tokens`` (words and one end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by smoothed word frequencies alone) and ``score`` (log10
     probability of the text by the tree). Null and empty texts are an end alone; repeated rows score alike.
+    ``others`` are the rows of ``docs`` that are not in ``training``; naming them saves counting the rest twice.
     """
     spark = docs.sparkSession
     bounded_batches(spark)
-    counts = training.select(text).mapInArrow(_counted, "kind int, value long, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
-    counts, _ = written(counts)
-    tree = train(counts.where("kind = 0").select(F.col("value").alias("string"), "n"))
+    counts = [
+        rows.select(text).mapInArrow(partial(_counted, learned=learned), "kind int, value long, n long, uses long")
+        for rows, learned in ((training, True), (docs if others is None else others, False))
+    ]
+    counts, _ = written(counts[0].union(counts[1]).groupBy("kind", "value").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
+    coded, tree = _coded(counts.where("kind = 0").select(F.col("value").alias("string"), "n", "uses"))
+    size = F.floor(8 * F.log2("uses"))
+    least, room = 0, FREQUENT_STRINGS
+    for row in coded.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # a few hundred at most
+        room -= row["count"]
+        if room < 0:
+            least = row["size"] + 1
+            break
+    common = _logs(coded.where(size >= least), tree).toArrow().sort_by("string")
     words = counts.where("kind = 1").select("value", "n")
     texts = training.count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + texts, distinct + (texts > 0)  # the end of each text is a token too
     # A word at least this frequent is one of FREQUENT at most.
     frequent = words.where(F.col("n") > total / FREQUENT).toPandas().sort_values("value")
-    shared = spark.sparkContext.broadcast((tree, frequent["value"].to_numpy(np.int64), frequent["n"].to_numpy(float)))
+    shared = spark.sparkContext.broadcast((common["string"].to_numpy(), common["log"].to_numpy(), frequent["value"].to_numpy(np.int64), frequent["n"].to_numpy(float)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_tree, known, n = shared.value
+        known_strings, string_logs, known, n = shared.value
+        string_logs = np.append(string_logs, 0)
         logs = np.append(np.log10(n + 0.5), 0)
         for batch in batches:
             data, starts = utf8(batch[2])
             for row, end in steps(starts, STEP_BYTES):
                 own = stream(data[starts[row] : starts[end]], starts[row : end + 1] - starts[row])
                 distinct, group = np.unique(strings(own.data, own.starts), return_inverse=True)
-                bits = np.add.reduceat(own_tree.log_probability(distinct)[group], own.starts[:-1]) / np.log(10)
+                at = np.searchsorted(known_strings, distinct.view(np.int64))
+                found = np.append(known_strings, -1)[at] == distinct.view(np.int64)
+                bits = np.add.reduceat(np.where(found, string_logs[at], 0)[group], own.starts[:-1])
+                joined = np.flatnonzero(~found[group])
+                rare_strings = pa.ListArray.from_arrays(pa.array(np.searchsorted(joined, own.starts), pa.int32()), pa.array(distinct.view(np.int64)[group[joined]]))
                 word = own.words.view(np.int64)
                 at = np.searchsorted(known, word)
                 found = np.append(known, 0)[at] == word if len(known) else np.zeros(len(word), bool)
@@ -263,15 +333,20 @@ def scored(docs: DataFrame, training: DataFrame, text: str = "text", key: str =
                         pa.array(sums[bounds[1:]] - sums[bounds[:-1]]),
                         pa.array(bits),
                         rare,
+                        rare_strings,
                     ],
-                    ["key", "row", "n_tokens", "n_known", "logs", "score", "rare"],
+                    ["key", "row", "n_tokens", "n_known", "logs", "score", "rare", "rare_strings"],
                 )
 
     kind = docs.schema[key].dataType.simpleString()
     keyed = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), text)  # stored below, so it stays
-    first, _ = written(keyed.mapInArrow(score, f"key {kind}, row long, n_tokens long, n_known long, logs double, score double, rare array<long>"))
+    first, _ = written(keyed.mapInArrow(score, f"key {kind}, row long, n_tokens long, n_known long, logs double, score double, rare array<long>, rare_strings array<long>"))
     rare = first.select("row", F.explode("rare").alias("value")).join(words, "value")
-    rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 0.5) - float(np.log10(0.5))).alias("rare_logs"))
+    rare = rare.select("row", F.lit(1).alias("known"), (F.log10(F.col("n") + 0.5) - float(np.log10(0.5))).alias("logs"), F.lit(0.0).alias("score"))
+    if least:
+        joined = first.select("row", F.explode("rare_strings").alias("string")).join(_logs(coded.where(size < least), tree), "string")
+        rare = rare.union(joined.select("row", F.lit(0), F.lit(0.0), "log"))
+    rare = rare.groupBy("row").agg(F.sum("known").alias("rare_known"), F.sum("logs").alias("rare_logs"), F.sum("score").alias("rare_score"))
     end_known = int(texts > 0)
     unknown = np.log10(0.5) * F.size("rare")
     return first.join(rare, "row", "left").select(
@@ -282,7 +357,7 @@ def scored(docs: DataFrame, training: DataFrame, text: str = "text", key: str =
         (
             F.col("logs") + unknown + F.coalesce("rare_logs", F.lit(0.0)) + float(np.log10(texts + 0.5)) - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1)))
         ).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 
@@ -290,5 +365,5 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document; a fifth of the documents is held out from training."""
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = fold("doc_id", 5) == 1
-    rows = scored(docs, docs.where(~held_out))
+    rows = scored(docs, docs.where(~held_out), others=docs.where(held_out))
     return rows.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
