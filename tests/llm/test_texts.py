@@ -273,6 +273,14 @@ def test_context_tree_keeps_every_decision(docs, texts, monkeypatch, frequent):
     assert {r.doc_id: r.score for r in rows} == pytest.approx(dict(zip(data, expected, strict=True)), rel=1e-5)
 
 
+def test_context_tree_weighs_a_frequent_byte_in_parts(monkeypatch):
+    monkeypatch.setattr(context_tree, "STEP_STRINGS", 10)
+    text = np.sort(np.array([int.from_bytes(b" " + bytes([a, b]) + b"xyz") for a in range(97, 107) for b in range(97, 107)]))
+    batches = [pa.record_batch({"string": x, "n": np.ones(10, np.int64), "uses": np.ones(10, np.int64)}) for x in np.split(text, 10)]
+    strings = [b for b in context_tree._weighed(iter(batches)) if len(b) and b["string"][0].as_py() >= 0]
+    assert max(map(len, strings)) <= 20 and sum(map(len, strings)) == 100
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, tmp_path, docs):
     own = docs.select("doc_id", "text", "lang", F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"))
     own.write.parquet(str(tmp_path / "documents.parquet"))

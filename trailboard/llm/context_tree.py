@@ -6,10 +6,10 @@ own estimate against those of the contexts that extend it by how well either wou
 training text. A byte's code length mixes all depths with these weights.
 
 Counting, weighing and scoring are separate passes. Tasks count distinct six-byte strings and Spark adds
-them up over all texts. Contexts with the same nearest byte are weighed together, which also gives what
-they say of each string; the decisions of shorter contexts are few. No decision is left out, so
-what the tree knows grows with the training texts. Every task looks up the frequent strings; the
-others are joined.
+them up over all texts. Contexts with the same three nearest bytes are weighed together, which also
+gives what they say of each string; their sums give the decisions of shorter contexts, which are few.
+No decision is left out, so what the tree knows grows with the training texts. Every task looks up the
+frequent strings; the others are joined.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from trailboard.operators.lineage import written
 
 DEPTH = 5
 END = 10
-#: Nearest bytes shared by the contexts that are weighed together.
-SHARED = 1
+#: Nearest bytes shared by the contexts that are weighed together: a group has 1 << 24 strings at most, however long the texts.
+SHARED = 3
 #: Words frequent enough to be looked up in every task, at most.
 FREQUENT = 1_000_000
 #: The same for six-byte strings.
