@@ -33,9 +33,16 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the least id, of each group of near duplicates; of repeated rows one stays."""
-    first = jaccard_join.similar_rows(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document, that with the least id, of each group of near duplicates; of repeated rows one stays.
+
+    Only texts decide what is a duplicate: different texts stay if they share a ``doc_id`` or have none,
+    and so do texts without a word.
+    """
+    numbered, _ = written(docs.withColumn("_number", F.monotonically_increasing_id()))  # stored, so that the numbers stay
+    classes = jaccard_join.similar_rows(numbered, key="_number").join(numbered.select("_number", "doc_id"), "_number")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_number")).alias("least")
+    first = classes.groupBy("class_id").agg(least).select("least._number")
+    return numbered.join(first, "_number", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

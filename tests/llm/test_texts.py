@@ -295,6 +295,20 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, tmp_path, docs):
     assert {r.doc_id for r in packed.collect()} == left
 
 
+def test_pipeline_keeps_different_texts_with_null_or_shared_ids(spark, tmp_path):
+    own = [" ".join(words(500 + k, 80)) for k in range(6)]
+    ids = [None, None, 7, 7, 8, 9]
+    rows = [*zip(ids, own, strict=True), (None, own[4]), (3, own[5]), (7, own[2])]  # the last three are copies
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"))
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    expected = [*zip(ids[:5], own[:5], strict=True), (3, own[5])]
+    assert collections.Counter((r.doc_id, r.text) for r in left.collect()) == collections.Counter(expected)
+    left.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(k, 0) for k in range(10)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("offset is not null").collect()
+    assert collections.Counter(r.doc_id for r in packed) == collections.Counter(k for k, _ in expected)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
