@@ -107,6 +107,13 @@ def test_quality_measures_match_plain_counts(docs, texts):
         assert row.n_dup_lines == len(lines) - len(set(lines))
 
 
+def test_stop_words_judge_only_languages_that_have_some(spark, tmp_path):
+    text = " ".join(f"sana{k}" for k in range(80))  # made up, without any stop word
+    rows = [(1, text, "fi"), (2, text, "en"), (3, text, None), (4, f"{text} the and of", "en"), (5, "sana " * 80, "fi")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id for r in quality_rules.quality_verdicts(spark, str(tmp_path)).where("kept").collect()} == {1, 4}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rows = [(k, " ".join(words(k, 30, lang)), lang) for k, lang in enumerate(["en", "de"] * 60)]
     rows += [(1000, None, "en"), (1001, "12 ...", None), (1002, "", "de")]

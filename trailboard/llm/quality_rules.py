@@ -1,7 +1,7 @@
 """Rule-based quality filter: one table of thresholds, compiled into built-in Spark expressions.
 
-Each rule bounds one measure of a text: its length, its share of symbols, of stop words, of repeated
-lines or of lines that look like tables or lists. The measures are array and string functions, so
+Each rule bounds one measure of a text: its length, its share of symbols, of stop words or of repeated
+words and lines. The measures are array and string functions, so
 no Python runs on the rows and a text never leaves its partition.
 """
 
@@ -17,7 +17,9 @@ from trailboard.llm.batches import documents
 #: A word is a run of characters other than the ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of English, German, French and Spanish.
+#: Languages whose texts the stop words can judge.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+#: Frequent function words of these languages.
 STOP_WORDS = (
     "the be to of and that have with in is it for as on was by "
     "der die das und ein eine ist nicht mit von zu in den für auf "
@@ -106,14 +108,21 @@ def _covered(at: str) -> Column:
     return F.aggregate(own, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
-def passes(rules: tuple[Rule, ...] = RULES) -> Column:
-    """One condition over the measures that is true for texts within all thresholds."""
+def passes(rules: tuple[Rule, ...] = RULES, lang: Column | None = None) -> Column:
+    """One condition over the measures that is true for texts within all thresholds.
+
+    Texts whose language ``lang`` has no stop words here need none; those of unknown language do.
+    """
     kept = F.lit(True)
     for rule in rules:
+        within = F.lit(True)
         if rule.low is not None:
-            kept &= F.col(rule.measure) >= rule.low
+            within &= F.col(rule.measure) >= rule.low
         if rule.high is not None:
-            kept &= F.col(rule.measure) <= rule.high
+            within &= F.col(rule.measure) <= rule.high
+        if rule.measure == "stop_word_ratio" and lang is not None:
+            within |= F.coalesce(~lang.isin(*STOP_WORD_LANGUAGES), F.lit(False))
+        kept &= within
     return kept
 
 
@@ -124,13 +133,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     ``kept`` is the verdict of the whole rule table, and false wherever ``base_failed`` is true.
     """
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measured(documents(spark, folder)).select(
-        "doc_id",
+    docs = documents(spark, folder).select(F.struct("doc_id", "lang").alias("doc"), "text")
+    return measured(docs, key="doc").select(
+        "doc.doc_id",
         "n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
         base_failed.alias("base_failed"),
-        (~base_failed & passes()).alias("kept"),
+        (~base_failed & passes(lang=F.col("doc.lang"))).alias("kept"),
     )
