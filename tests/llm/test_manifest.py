@@ -46,11 +46,11 @@ def test_proofs_match_a_plain_tree(spark, sizes):
 
 def test_changed_copies_are_found(spark, tmp_path):
     # Copies of 6, 12 and 29 are changed; one of them has no capitals and one is null.
-    texts = {6: "Capital", 12: "none here, É stays", 29: None, 5: "Capital", 6: ""}
+    texts = {6: "Capital", 12: "none here, É stays", 29: None, 5: "Capital", 7: ""}
     rows = [(k, "s", None, 3, t) for k, t in texts.items()]
     spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r for r in manifest.document_manifest(spark, str(tmp_path)).collect()}
-    assert got[5].leaf == sha("1:5", "1:s", "-", "1:3", "7:Capital") and got[6].leaf == sha("1:6", "1:s", "-", "1:3", "0:")
+    assert got[5].leaf == sha("1:5", "1:s", "-", "1:3", "7:Capital") and got[7].leaf == sha("1:7", "1:s", "-", "1:3", "0:")
     assert [k for k, r in got.items() if not r.verified] == [6]
 
 
