@@ -7,12 +7,14 @@ The logs are made up for the tests.
 import datetime as dt
 import glob
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from builders import Tables, at, day, line, log_path, uid
+from trailboard.__main__ import main
 from trailboard.plans import camera, jobs, runs, users
 from trailboard.plans.runs import MissingLogsError
 from trailboard.plans.store import SummaryStore
@@ -175,3 +177,23 @@ def test_backfill_in_small_passes_equals_one_pass(spark, folder):
     assert sorted(small.collect()) == sorted(one.collect()) and not failed
     written = sorted(n for n in os.listdir(os.path.join(out, "camera_top100")) if n.startswith("as_of="))
     assert written == ["as_of=2026-12-07", "as_of=2026-12-08"]
+
+
+def test_deleted_summary_is_computed_again_and_empty_days_stay_processed(spark, folder):
+    tables, store = LogTables.load(spark, folder), new_store(spark)
+    expected = lines_of(jobs.run_job(tables, store, jobs.USER, day(8)), "user_id")
+    shutil.rmtree(os.path.join(store.root, "user_daily", "log_date=2026-12-04"))
+    assert store.processed("user_top10") == [day(d) for d in (2, 3, 5, 6, 7, 8)]  # day 8 has only bad lines
+    assert lines_of(jobs.run_job(tables, store, jobs.USER, day(8)), "user_id") == expected
+    assert store.processed("user_top10") == [day(d) for d in range(2, 9)]
+
+
+def test_restart_from_the_command_line_keeps_recorded_summaries(spark, folder):
+    out, store = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    args = ["camera", "--tables", folder, "--store", store, "--out", out, "--as-of", "2026-12-07"]
+    assert main([*args, "--restart"]) == 0
+    with open(os.path.join(out, "camera_top100_20261207.txt"), encoding="utf-8") as file:
+        got = file.read().splitlines()
+    assert set(got) == set(lines_of(jobs.camera_leaderboard_restart(spark, folder, as_of=day(7)), "camera_id").values())
+    with pytest.raises(SystemExit):
+        main(["camera", "--logs", out, "--store", store, "--out", out, "--restart"])

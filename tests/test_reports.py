@@ -76,6 +76,24 @@ def test_outdated_reports_are_issued_from_the_files_of_today(spark, folder):
     assert by_key(reports.outdated_reports_reissue(spark, folder), "job", "as_of", "id") == expected
 
 
+def test_reissued_report_replaces_the_published_one_and_no_other(spark, folder):
+    tables, out = LogTables.load(spark, folder), tempfile.mkdtemp(prefix="run-")
+    store = SummaryStore(spark, tempfile.mkdtemp(prefix="run-"))
+    for d in (7, 8):
+        with open(os.path.join(out, f"camera_top100_202612{d:02}.txt"), "w", encoding="utf-8") as file:
+            file.write("old\n")
+    lines = reports.reissue(tables, store, jobs.CAMERA, [day(7)], out)
+    texts = [open(os.path.join(out, f"camera_top100_202612{d:02}.txt"), encoding="utf-8").read() for d in (7, 8)]
+    assert sorted(texts[0].splitlines()) == sorted(r.line for r in lines.collect()) and texts[1] == "old\n"
+
+
+def test_failed_nights_name_their_missing_dates():
+    first = {day(d): at(day(d)).replace(tzinfo=dt.timezone.utc) for d in range(1, 10) if d != 4}
+    first[day(9)] += dt.timedelta(hours=40)
+    good, _, failed = reports.nightly_plan(first, [day(7), day(9), day(11)])
+    assert good == [] and failed == {day(7): [day(4)], day(9): [day(4), day(9)], day(11): [day(10), day(11)]}
+
+
 def test_camera_report_is_one_plain_file_that_a_later_run_replaces(spark, folder):
     out = tempfile.mkdtemp(prefix="run-")
     for _ in range(2):

@@ -89,7 +89,7 @@ def test_delivery_split_over_batches_counts_in_full_and_once(spark):
         process_batch(state, spark.createDataFrame(own, DELIVERY_SCHEMA), number)
         return [(r.valid, r.rejected) for r in state.daily_counts().collect()]
 
-    assert batch(0, rows[:4]) == [(4, 0)]
+    assert batch(0, rows[:4]) == [(0, 0)]  # counts once all its lines are there
     assert [r.lines for r in state.unfinished_files().collect()] == [4]
     assert batch(1, [header, *rows[4:]]) == [(9, 1)]
     assert batch(1, [header, *rows[4:]]) == [(9, 1)]  # replayed after a crash

@@ -5,6 +5,7 @@
 
     python -m trailboard user --logs /data/inbox --store /shared/store --out /shared/reports --redo 2026-12-03
     python -m trailboard camera --logs /data/inbox --store /shared/store --out /shared/reports --from 2026-12-01
+    python -m trailboard camera --tables /data/tables --store /shared/store --out /shared/reports --restart
 
 (on a cluster: ``spark-submit --py-files trailboard.zip trailboard/__main__.py camera ...``).
 
@@ -12,7 +13,8 @@
 files; ``--tables`` a folder holding the ``log_files``/``log_lines``/
 ``run_history`` Parquet tables. Of a folder tree, only the files of dates that
 still need a summary are read. ``--redo`` summarises dates again from today's
-files, ``--from`` writes one report for every day since then. ``--as-of`` defaults to today (UTC). The run
+files, ``--from`` writes one report for every day since then. ``--restart`` (with ``--tables``) first
+takes over the summaries that the run history records as committed. ``--as-of`` defaults to today (UTC). The run
 fails with a non-zero exit status, naming every missing date, when a window
 date has neither a stored summary nor a log file.
 """
@@ -44,7 +46,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="report date (default: today, UTC)")
     parser.add_argument("--redo", type=dt.date.fromisoformat, nargs="+", default=[], help="log dates to summarise again")
     parser.add_argument("--from", dest="start", type=dt.date.fromisoformat, default=None, help="first day of a backfill up to --as-of")
-    return parser.parse_args(argv)
+    parser.add_argument("--restart", action="store_true", help="resume after the runs that run_history records (needs --tables)")
+    args = parser.parse_args(argv)
+    if args.restart and not args.tables:
+        parser.error("--restart needs --tables, which hold the run history")
+    return args
 
 
 def dates_to_read(store: SummaryStore, job: jobs.Job, start: dt.date, as_of: dt.date, redo: list[dt.date]) -> list[dt.date]:
@@ -65,6 +71,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         tables = load(spark, args.tables)
     try:
+        if args.restart:
+            jobs.rebuild_committed(tables, store, job, window_dates(as_of))
         if args.redo:
             raise_if_missing(sorted(set(args.redo) - jobs.dates_with_logs(tables, args.redo)))
             jobs.summarise(tables, store, job, args.redo)

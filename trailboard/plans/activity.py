@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trailboard.functions.fields import NIL_UUID
 from trailboard.operators import aggregates as agg
+from trailboard.operators.lineage import checkpointed
 from trailboard.plans.camera import camera_window_entries
 from trailboard.plans.context import load
 from trailboard.sources.catalog import dates_with_files
@@ -186,3 +187,47 @@ def approx_camera_avg_quantiles(spark: SparkSession, folder: str, as_of: dt.date
         F.col("q")[1].cast("float").alias("p90"),
         F.col("q")[2].cast("float").alias("p99"),
     )
+
+
+def user_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's longest run of consecutive log dates with an upload; of equally long ones the latest.
+
+    Dates of one run, less their position among the user's dates, give the same day.
+    """
+    active = agg.without_nil_user(session_log(load(spark, folder))).select("user_id", "log_date").distinct()
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy("log_date"))
+    runs = active.withColumn("run", F.date_sub("log_date", position)).groupBy("user_id", "run").agg(
+        F.count("*").cast("int").alias("days"), F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date")
+    )
+    return runs.groupBy("user_id").agg(F.max(F.struct("days", "first_date", "last_date")).alias("longest")).select("user_id", "longest.*")
+
+
+USER_ACTIVITY_STREAKS_SQL = with_upload_rows(f"""
+a AS (SELECT DISTINCT user_id, log_date FROM upload_rows WHERE {_NON_NIL}),
+r AS (SELECT *, log_date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY log_date) AS INTEGER) AS run FROM a),
+s AS (SELECT user_id, count(*) AS days, min(log_date) AS first_date, max(log_date) AS last_date FROM r GROUP BY user_id, run)
+SELECT user_id, days, first_date, last_date FROM s
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY days DESC, last_date DESC) = 1
+""")
+
+
+def uneven_session_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Players with more or fewer uploads than their session had trips.
+
+    Everyone uploads once after each trip, so the most common number of uploads among a session's
+    players is its number of trips (of equally common ones the greatest).
+    """
+    rows = agg.without_nil_user(session_log(load(spark, folder)))
+    players = checkpointed(rows.groupBy("session_id", "user_id").agg(F.count("*").alias("uploads")))
+    common = players.groupBy("session_id", "uploads").agg(F.count("*").alias("players"))
+    trips = common.groupBy("session_id").agg(F.max(F.struct("players", "uploads")).alias("most"))
+    found = players.join(trips.select("session_id", F.col("most.uploads").alias("trips")), "session_id").where("uploads <> trips")
+    return found.select("session_id", "user_id", "uploads", "trips", (F.col("uploads") - F.col("trips")).alias("difference"))
+
+
+UNEVEN_SESSION_UPLOADS_SQL = with_upload_rows(f"""
+p AS (SELECT session_id, user_id, count(*) AS uploads FROM upload_rows WHERE {_NON_NIL} GROUP BY ALL),
+t AS (SELECT session_id, uploads AS trips FROM p GROUP BY session_id, uploads
+      QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY count(*) DESC, uploads DESC) = 1)
+SELECT session_id, user_id, uploads, trips, uploads - trips AS difference FROM p JOIN t USING (session_id) WHERE uploads <> trips
+""")

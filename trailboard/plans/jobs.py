@@ -208,7 +208,7 @@ def issue_reports(
     for part in parts[1:]:
         lines = lines.unionByName(part)
     if report_dir is not None:
-        _write_failed_days(tables.spark, failed, os.path.join(report_dir, f"{job.name}_failed_days"))
+        write_failed_days(tables.spark, failed, report_dir, job)
         if good:
             lines = _read_backfill_reports(tables.spark, job, report_dir, good)
     return lines, failed
@@ -250,7 +250,9 @@ def _write_backfill_reports(lines: DataFrame, job: Job, report_dir: str) -> None
     )
 
 
-def _write_failed_days(spark: SparkSession, failed: dict, path: str) -> None:
+def write_failed_days(spark: SparkSession, failed: dict[dt.date, list[dt.date]], report_dir: str, job: Job) -> None:
+    """Store the report days that failed, each with its missing log dates, beside the reports."""
+    path = os.path.join(report_dir, f"{job.name}_failed_days")
     rows = [(d, sorted(m)) for d, m in sorted(failed.items())]
     spark.createDataFrame(rows, "as_of date, missing array<date>").coalesce(1).write.mode("overwrite").parquet(path)
 

@@ -23,6 +23,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of ``column`` that the table at ``path``, partitioned by it first, has a folder for."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return set()
+    names = (status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory())
+    return {name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")}
+
+
 def publish_part(spark: SparkSession, parts: str, path: str) -> None:
     """Move the only part file of the folder ``parts``, written in this run, to ``path``; the folder goes.
 

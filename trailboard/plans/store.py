@@ -33,7 +33,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from trailboard.plans.storage import overwrite_partitions, path_exists, read_table
+from trailboard.plans.storage import overwrite_partitions, path_exists, read_table, stored_partitions
 
 CAMERA_DAILY_SCHEMA = StructType(
     [
@@ -122,11 +122,15 @@ class SummaryStore:
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
     def processed(self, job: str) -> list[dt.date]:
-        """Dates of ``job`` with a committed summary (the manifest is one small row per run date)."""
+        """Dates of ``job`` with a committed summary that is still there (the manifest is one small row per run date).
+
+        A day is done again by deleting its partition. Days without uploads keep theirs, with a marker row.
+        """
         if not path_exists(self.spark, self.manifest_path):
             return []
         rows = self.manifest().where(F.col("job") == job).select("log_date").distinct().collect()
-        return sorted(r[0] for r in rows)
+        stored = stored_partitions(self.spark, self._table(job)[0], "log_date")
+        return sorted(r[0] for r in rows if r[0].isoformat() in stored)
 
     def load(self, job: str, dates) -> DataFrame:
         """Stored summary rows of ``dates``; the date filter prunes to those partitions."""

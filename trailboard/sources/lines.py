@@ -61,13 +61,13 @@ REJECTED_SCHEMA = StructType(
 )
 
 
-def lines_of(tables: LogTables, files: DataFrame) -> DataFrame:
-    """Lines of the given files, carrying the files' other columns.
+def lines_of(tables: LogTables, files: DataFrame, *keep: str) -> DataFrame:
+    """Lines of the given files, carrying the files' other columns and the lines' columns named in ``keep``.
 
     ``files`` must hold ``file_id``. The scan keeps only the four line
     columns, and the file list is broadcast when it is provably small.
     """
-    lines = tables.spread(tables.log_lines.where(_id_ranges(files)).select("file_id", "line_no", "line"))
+    lines = tables.spread(tables.log_lines.where(_id_ranges(files)).select("file_id", "line_no", "line", *keep))
     return lines.join(tables.small_file_list(files), "file_id")
 
 

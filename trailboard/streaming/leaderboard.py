@@ -14,7 +14,7 @@ Each micro-batch (``foreachBatch``):
    (camera: rows and picture total per session; user: picture sum per
    session; counts of valid and rejected lines);
 3. for the log dates the batch touched, picks each path's effective version
-   from all versions seen so far and recomputes those dates' daily summaries
+   from all complete versions seen so far and recomputes those dates' daily summaries
    and line counts from the partials of all pieces of effective files.
 
 Every table written by a batch is partitioned by ``log_date`` and
@@ -213,12 +213,15 @@ def _distinct_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def _effective(state: StreamState, dates: list[dt.date]) -> DataFrame:
-    """(file_id, batch_id) of all pieces of each path's effective version among all versions seen."""
+    """(file_id, batch_id) of all pieces of each path's effective version among the complete ones seen.
+
+    A version whose lines are not all there yet leaves the one before it in effect.
+    """
     pieces = state.read("pieces", _PIECES, "file_id").where(F.col("log_date").isin(dates))
-    winners = pieces.groupBy("file_path").agg(F.max(F.struct("arrived_at", "file_id")).alias("v")).select(
-        F.col("v.file_id").alias("file_id")
-    )
-    return _distinct_pieces(pieces).select("file_id", "batch_id").join(winners, "file_id")
+    own = _distinct_pieces(pieces)
+    complete = own.groupBy("file_id").agg(F.max("line_count").alias("line_count"), F.sum("lines").alias("lines")).where("lines = line_count")
+    winners = pieces.join(complete, "file_id", "left_semi").groupBy("file_path").agg(F.max(F.struct("arrived_at", "file_id")).alias("v"))
+    return own.select("file_id", "batch_id").join(winners.select(F.col("v.file_id").alias("file_id")), "file_id")
 
 
 def _refresh_dates(state: StreamState, dates: list[dt.date], results: tuple[str, ...]) -> None:
