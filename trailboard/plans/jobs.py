@@ -31,6 +31,7 @@ from trailboard.operators import report, topk
 from trailboard.plans.camera import CAMERA_DAILY_TOP100_SQL, CAMERA_LINES_BODY
 from trailboard.plans.context import latest_log_date, load, resolve_as_of, run_folder
 from trailboard.plans.runs import CAMERA_JOB, USER_JOB, MissingLogsError, committed_dates, raise_if_missing
+from trailboard.plans.storage import path_exists
 from trailboard.plans.store import SummaryStore
 from trailboard.plans.users import USER_DAILY_TOP10_SQL, USER_LINES_BODY
 from trailboard.sources.catalog import dated_files
@@ -200,9 +201,9 @@ def issue_reports(
     passes = [good[i : i + days_per_pass] for i in range(0, len(good), days_per_pass)] or [[]]
     parts = []
     for chunk in passes:
-        lines = _report_lines(store, job, chunk)
+        lines = report_lines(store, job, chunk)
         if report_dir is not None and chunk:
-            _write_backfill_reports(lines, job, report_dir)
+            write_reports(lines, job, report_dir)
         parts.append(lines)
     lines = parts[0]
     for part in parts[1:]:
@@ -210,13 +211,15 @@ def issue_reports(
     if report_dir is not None:
         write_failed_days(tables.spark, failed, report_dir, job)
         if good:
-            lines = _read_backfill_reports(tables.spark, job, report_dir, good)
+            lines = read_reports(tables.spark, job, report_dir, good)
     return lines, failed
 
 
-def _read_backfill_reports(spark: SparkSession, job: Job, report_dir: str, days: list[dt.date]) -> DataFrame:
+def read_reports(spark: SparkSession, job: Job, report_dir: str, days: list[dt.date]) -> DataFrame:
     """(as_of, key, line) of the written reports of ``days``: exactly what was written, without ranking again."""
     out = os.path.join(report_dir, job.report_prefix.rstrip("_"))
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], f"as_of date, {job.key} string, line string")
     written = spark.read.text(out).select(F.col("as_of").cast("date").alias("as_of"), F.col("value").alias("line"))
     key_type = "smallint" if job.key == "camera_id" else "string"
     return written.where(F.col("as_of").isin(days)).select(
@@ -224,7 +227,7 @@ def _read_backfill_reports(spark: SparkSession, job: Job, report_dir: str, days:
     )
 
 
-def _report_lines(store: SummaryStore, job: Job, report_days: list[dt.date]) -> DataFrame:
+def report_lines(store: SummaryStore, job: Job, report_days: list[dt.date]) -> DataFrame:
     """(as_of, key, line) for the given report days, from the stored summaries of their windows."""
     entries = store.load(job.name, sorted({w for d in report_days for w in window_dates(d)}))
     wanted = F.array(*[F.lit(d) for d in report_days]) if report_days else F.array().cast("array<date>")
@@ -232,7 +235,7 @@ def _report_lines(store: SummaryStore, job: Job, report_days: list[dt.date]) ->
     return job.lines(entries.withColumn("as_of", F.explode(holding)), F.col("as_of"), ("as_of",))
 
 
-def _write_backfill_reports(lines: DataFrame, job: Job, report_dir: str) -> None:
+def write_reports(lines: DataFrame, job: Job, report_dir: str) -> None:
     """One report folder per as_of (``as_of=YYYY-MM-DD``), lines ascending by key inside it.
 
     Written with dynamic partition overwrite, so each pass replaces only its

@@ -46,10 +46,10 @@ def _file_id(path, mtime):
 
 
 # Scheme and authority of a file URI ("file:", "file://", "hdfs://host:port").
-_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
 
-def _path_key(uri: Column, encoded: bool) -> Column:
+def path_key(uri: Column, encoded: bool) -> Column:
     """The file's path without scheme or authority, percent-decoding it when ``encoded``.
 
     Spark spells one file differently in its file listing (plain), in
@@ -57,7 +57,7 @@ def _path_key(uri: Column, encoded: bool) -> Column:
     this form is the same for all three. A literal ``+`` is kept.
     """
     plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))) if encoded else uri
-    return F.regexp_replace(plain, _SCHEME, "")
+    return F.regexp_replace(plain, SCHEME, "")
 
 
 def _zero_length_files(spark: SparkSession, uris: list[str]) -> list[tuple[str, int]]:
@@ -71,26 +71,30 @@ def _zero_length_files(spark: SparkSession, uris: list[str]) -> list[tuple[str,
     return out
 
 
+def empty_files(spark: SparkSession, folder: str, dates: Iterable[dt.date] | None = None) -> DataFrame:
+    """(file_path, arrived_at) of the zero-length files under ``folder`` (of ``dates``), which scans leave out.
+
+    They are the difference between a scan's list of files and the files it finds, and are stat'ed one by one.
+    """
+    scan = _reader(spark, dates).format("binaryFile").load(folder)
+    sized = scan.select(path_key(F.col("path"), False).alias("file_path"))
+    every = spark.createDataFrame([(u,) for u in scan.inputFiles()], "uri string")
+    keyed = every.select("uri", path_key(F.col("uri"), True).alias("file_path"))
+    uris = [r.uri for r in keyed.join(sized, "file_path", "left_anti").collect()]
+    found = spark.createDataFrame(_zero_length_files(spark, uris), "uri string, mtime long")
+    return found.select(path_key(F.col("uri"), True).alias("file_path"), F.timestamp_millis("mtime").alias("arrived_at"))
+
+
 def list_log_files(spark: SparkSession, folder: str, dates: Iterable[dt.date] | None = None) -> DataFrame:
     """(file_id, file_path, arrived_at) for every file under ``folder`` (of ``dates``), empty files included.
 
     Non-empty files and their modification times come from a distributed
     listing (``binaryFile`` without its content column reads no bytes).
-    File scans skip zero-length files, so those are found as the difference
-    to the scan's full file list and stat'ed one by one (an empty delivery
-    still marks its date as delivered).
+    Empty files are added, as an empty delivery still marks its date as delivered.
     """
     scan = _reader(spark, dates).format("binaryFile").load(folder)
-    sized = scan.select(_path_key(F.col("path"), False).alias("file_path"), F.col("modificationTime").alias("arrived_at"))
-    every = spark.createDataFrame([(u,) for u in scan.inputFiles()], "uri string")
-    keyed = every.select("uri", _path_key(F.col("uri"), True).alias("file_path"))
-    empty_uris = [r.uri for r in keyed.join(sized, "file_path", "left_anti").collect()]
-    listing = sized
-    if empty_uris:
-        empty = spark.createDataFrame(_zero_length_files(spark, empty_uris), "uri string, mtime long").select(
-            _path_key(F.col("uri"), True).alias("file_path"), F.timestamp_millis("mtime").alias("arrived_at")
-        )
-        listing = sized.unionByName(empty)
+    sized = scan.select(path_key(F.col("path"), False).alias("file_path"), F.col("modificationTime").alias("arrived_at"))
+    listing = sized.unionByName(empty_files(spark, folder, dates))
     return listing.select(_file_id(F.col("file_path"), F.col("arrived_at")).alias("file_id"), "file_path", "arrived_at")
 
 
@@ -100,7 +104,7 @@ def read_log_lines(spark: SparkSession, folder: str, dates: Iterable[dt.date] |
         _reader(spark, dates)
         .text(folder)
         .select(
-            _path_key(F.col("_metadata.file_path"), True).alias("file_path"),
+            path_key(F.col("_metadata.file_path"), True).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_pos"),

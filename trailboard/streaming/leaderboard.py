@@ -143,6 +143,10 @@ class StreamState:
     def daily_counts(self) -> DataFrame:
         return self.read(DAILY_COUNTS, DAILY_COUNTS_SCHEMA, "valid")
 
+    def files(self) -> DataFrame:
+        """``(file_id, batch_id)`` of every piece of a file taken in so far."""
+        return self.read("pieces", _PIECES, "file_id").select("file_id", "batch_id")
+
     def unfinished_files(self) -> DataFrame:
         """``(file_id, file_path, line_count, lines)`` of files with fewer or more lines than their header says.
 
@@ -165,12 +169,15 @@ def _write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def process_batch(state: StreamState, batch: DataFrame, batch_id: int, results: tuple[str, ...] = RESULTS) -> None:
-    """Add one micro-batch to the tables of ``state`` and refresh ``results`` of the dates it touched."""
+def process_batch(state: StreamState, batch: DataFrame, batch_id: int, results: tuple[str, ...] = RESULTS, whole_files: bool = False) -> list[dt.date]:
+    """Add one micro-batch to the tables of ``state``, refresh ``results`` of the dates it touched and return these.
+
+    With ``whole_files`` each file has all its lines in one batch, and only empty files need a header row.
+    """
     # The micro-batch feeds several writes; keep it instead of reading the input again for each.
     batch = batch.withColumn("log_date", log_date_of_path(F.col("file_path"))).where(F.col("log_date").isNotNull()).persist()
     pieces = batch.groupBy("file_id", "file_path", "arrived_at", "log_date").agg(
-        F.max("line_count").alias("line_count"), F.min("line_no").alias("first_line"), F.count("line_no").alias("lines")
+        (F.count("line_no") if whole_files else F.max("line_count")).alias("line_count"), F.min("line_no").alias("first_line"), F.count("line_no").alias("lines")
     )
     touched = sorted(r.log_date for r in batch.select("log_date").distinct().collect())
     _write_batch_part(pieces, state.path("pieces"), batch_id)
@@ -200,6 +207,7 @@ def process_batch(state: StreamState, batch: DataFrame, batch_id: int, results:
     batch.unpersist()
     if touched:
         _refresh_dates(state, touched, results)
+    return touched
 
 
 def _distinct_pieces(pieces: DataFrame) -> DataFrame:
