@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import uid
+from trailboard.operators import components
 from trailboard.operators.components import connected_components
 from trailboard.operators import graph, topk
 from trailboard.plans import activity
@@ -146,7 +147,9 @@ def test_quantiles_within_rank_bound(spark):
         assert lo - slack <= target <= hi + slack
 
 
-def test_components_of_a_long_chain_and_of_a_hub(spark):
+@pytest.mark.parametrize("few", [0, components.FEW_EDGES])
+def test_components_of_a_long_chain_and_of_a_hub(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW_EDGES", few)
     chain = [(i, i + 1) for i in range(1000)]
     hub = [(5000 + i, 5000) for i in range(1, 300)]
     edges = spark.createDataFrame([*chain, *hub, (7, 7), (None, 3)], "a long, b long")
