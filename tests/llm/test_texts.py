@@ -73,6 +73,15 @@ def test_links_match_all_pairs(docs, texts):
     assert len({c for c, _ in got.values()}) == len(texts) - 4  # a near and an exact copy, two texts around one long passage, "one" in two spellings
 
 
+def test_links_of_shared_and_null_keys(spark):
+    one, two, three = (words(60 + k, 90) for k in range(3))
+    near = [[*x[:40], "other", *x[41:]] for x in (one, two, three)]
+    own = [(7, one), (1, near[0]), (7, two), (2, near[1]), (None, three), (None, near[2]), (None, three), (3, words(70, 90))]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in own], "doc_id long, text string")
+    got = collections.Counter(tuple(r) for r in jaccard_join.similar_rows(docs).collect())
+    assert got == {(7, 1, 1): 1, (1, 1, 1): 1, (7, 2, 1): 1, (2, 2, 1): 1, (None, None, 2): 3, (3, 3, 0): 1}
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK", 7)
     base = words(5, 200)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailboard.llm.batches import bounded_batches, documents, steps, utf8
+from trailboard.llm.bits import bit_table, holds
 from trailboard.llm.rolling import between, mixed, prefixes
 from trailboard.operators.components import connected_components
 from trailboard.operators.lineage import written
@@ -34,6 +35,8 @@ BANDS, ROWS = 24, 4
 TOLERANCE, COMPARED = 1e-5, 16
 #: Members of a group that meet in one task.
 BLOCK = 1024
+#: Bits of the table that picks the texts to compare exactly (8 MB).
+CHOSEN_BITS = 1 << 26
 
 
 def _lower() -> np.ndarray:
@@ -89,10 +92,11 @@ def _nodes(docs: DataFrame) -> DataFrame:
                     nodes[at] = _set_hash(grams[bounds[at] : bounds[at + 1]])
                     signatures[at] = values[k].tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [batch[0].slice(row, end - row), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())], ["row", "node", "values"]
+                    [*(x.slice(row, end - row) for x in (batch[0], batch[2])), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
+                    ["row", "mark", "node", "values"],
                 )
 
-    return docs.select("row", "text").mapInArrow(sign, "row long, node long, values binary")
+    return docs.select("row", "text", "mark").mapInArrow(sign, "row long, mark long, node long, values binary")
 
 
 def _set_hash(grams: np.ndarray) -> int:
@@ -247,14 +251,15 @@ def similar_rows(docs: DataFrame, text: str = "text", key: str = "doc_id", thres
     Rows are linked if the Jaccard similarity of their sets of five-word n-grams is at least
     ``threshold``; a class is what chains of links hold together, named by its least key. Repeated
     rows and texts with equal sets are linked to each other. A row without words has no links and
-    is a class of its own.
+    is a class of its own. Null and shared keys are no less linked, but classes of null keys alone
+    have a null name.
     """
     bounded_batches(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("row"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).alias("row"), F.col(text).alias("text")).withColumn("mark", F.xxhash64("text", "row"))
     signed, _ = written(_nodes(texts))
-    nodes = signed.dropna(subset=["node"]).groupBy("node").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.first("values").alias("values"))
+    nodes = signed.dropna(subset=["node"]).groupBy("node").agg(F.count("*").alias("n"), F.min("mark").alias("mark"), F.first("values").alias("values"))
     nodes, _ = written(nodes)
-    clusters, _ = written(_clusters(nodes, threshold).join(nodes.select("node", "n", "row"), "node"))
+    clusters, _ = written(_clusters(nodes, threshold).join(nodes.select("node", "n", "mark"), "node"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,8 +270,16 @@ def similar_rows(docs: DataFrame, text: str = "text", key: str = "doc_id", thres
                 found += [np.unique(grams[a:b]).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.binary())], ["node", "grams"])
 
-    own_sets = texts.join(clusters.select("row", "node"), "row").select("node", "text").mapInArrow(sets, "node long, grams binary")
-    members = _in_blocks(clusters.select("node", "n", "component"), "component").join(own_sets.dropDuplicates(["node"]), "node")
+    # One text of each node in a cluster is needed. The table leaves out nearly all others before the join.
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(clusters.select("mark"), CHOSEN_BITS))
+
+    @F.arrow_udf("boolean")
+    def chosen(mark: pa.Array) -> pa.Array:
+        return pa.array(holds(table.value, mark.to_numpy().view(np.uint64)))
+
+    some = texts.where(chosen("mark")).groupBy("mark").agg(F.first("text").alias("text"))
+    own_sets = some.join(clusters.select("mark", "node"), "mark").select("node", "text").mapInArrow(sets, "node long, grams binary")
+    members = _in_blocks(clusters.select("node", "n", "component"), "component").join(own_sets, "node")
     members = members.select("node", "n", "grams", "task", "side")
     exact, _ = written(_exact(members, threshold))
     links = exact.groupBy("node").agg(F.sum("links").alias("links"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from trailboard.llm import rolling
 from trailboard.llm.batches import bounded_batches, documents, steps, utf8
+from trailboard.llm.bits import bit_table, holds
 from trailboard.operators.lineage import written
 
 #: One text in so many is in the sample, where a phrase found this often is proposed.
@@ -78,11 +79,6 @@ class _Words:
         return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string()).cast(pa.string())
 
 
-def _is_known(known: np.ndarray, value: np.ndarray) -> np.ndarray:
-    slot = value & np.uint64(len(known) * 64 - 1)
-    return (known[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _longer(value: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of phrases that go on by one word each."""
     return rolling.mixed(value * np.uint64(0x9E3779B97F4A7C15) + last)
@@ -122,9 +118,9 @@ def _counted(texts: DataFrame, longest: int, known: np.ndarray | None = None, be
                     if size == longest or len(code) < 2:
                         break
                     if known is not None:
-                        now &= _is_known(known, value)
+                        now &= holds(known, value)
                     if before is not None:
-                        then &= _is_known(before, value)
+                        then &= holds(before, value)
                     linked = words.linked[: len(code) - 1] if size == 1 else linked[:-1] & words.linked[size - 1 :]
                     now, then = now[:-1] & now[1:] & linked, then[:-1] & then[1:] & linked
                     wanted = now & ~then
@@ -145,9 +141,9 @@ def _rows(languages: list[str], text: np.ndarray, size: int, phrases: pa.Array,
 
 
 def _known_bits(phrases: DataFrame, bits: int) -> np.ndarray:
-    """The table of known phrases for rows ``lang, size, phrase``; the driver gets at most ``bits / 64`` rows."""
+    """The bit table of known phrases, given as rows ``lang, phrase``."""
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8(batch["phrase"])
             if not len(data):
@@ -159,13 +155,9 @@ def _known_bits(phrases: DataFrame, bits: int) -> np.ndarray:
             for size in range(1, sizes.max()):
                 longer = sizes > size
                 value[longer] = _longer(value[longer], words.hash[first[longer] + size])
-            yield pa.RecordBatch.from_arrays([pa.array((value & np.uint64(bits - 1)).astype(np.int64))], ["slot"])
+            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64))], ["hash"])
 
-    found = phrases.select("lang", "phrase").mapInArrow(slots, "slot long")
-    table = np.zeros(bits // 64, np.uint64)
-    own = found.groupBy(F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow()
-    table[own["at"].to_numpy()] = own["bits"].to_numpy().view(np.uint64)
-    return table
+    return bit_table(phrases.select("lang", "phrase").mapInArrow(hashes, "hash long"), bits)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, text: str = "text", lang: str = "lang", known_bits: int = KNOWN_BITS) -> DataFrame:
