@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from trailboard.llm.batches import utf8
 from trailboard.llm import byte_bpe, context_tree, fingerprints, jaccard_join, language_id, quality_rules, repeated_passages, sequences, slack_packing, token_matrices, toxicity, word_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -181,12 +182,12 @@ def test_word_ids_match_the_library_for_marks_cases_and_scripts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         known = word_tokens.WordIds(file.read())
     pick = random.Random(3)
-    parts = ["the", "ung", "É", "é", "e\u0301", "ß", "İ", "Σ", "中", "9", ".", ",", "!!", "$$$", "*", "'s", "'", "-", "\u00a0", "\t", " ", " ", "\n", "😀"]
+    parts = ["the", "ung", "É", "é", "ÿ÷", "Ã", "e\u0301", "ß", "İ", "Σ", "中", "9", ".", ",", "!!", "$$$", "*", "'s", "'", "-", "\u00a0", "\t", " ", " ", "\n", "😀"]
     rows = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(3000)]
     for _ in range(2):  # new words, then remembered ones
-        found = known.encode([row.encode() for row in rows])
-        for row, ids in zip(rows, found, strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == known.tokenizer.encode(row, add_special_tokens=False).ids, row
+        found, edges = known.encode(*utf8(pa.array(rows)))
+        for row, a, b in zip(rows, edges, edges[1:], strict=False):
+            assert found[a:b].tolist() == known.tokenizer.encode(row, add_special_tokens=False).ids, row
 
 
 def test_matrices_hold_every_document_in_full(docs, texts):

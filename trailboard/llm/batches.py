@@ -54,3 +54,16 @@ def steps(starts: np.ndarray, limit: int = STEP_BYTES) -> Iterator[tuple[int, in
         end = max(row + 1, int(np.searchsorted(starts, starts[row] + limit, "right")) - 1)
         yield row, end
         row = end
+
+
+def runs(data: np.ndarray, starts: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Runs of the bytes marked ``inside``, none across texts: where each begins, and their content."""
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    edges = starts[1:-1][starts[1:-1] < len(data)]
+    opens[edges] = inside[edges]
+    closes = inside.copy()
+    closes[:-1] &= opens[1:] | ~inside[1:]
+    at = np.flatnonzero(opens)
+    offsets = np.concatenate([[0], np.cumsum(np.flatnonzero(closes) + 1 - at)])
+    return at, pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])

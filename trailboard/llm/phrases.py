@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailboard.llm import rolling
-from trailboard.llm.batches import bounded_batches, documents, steps, utf8
+from trailboard.llm.batches import bounded_batches, documents, runs, steps, utf8
 from trailboard.llm.bits import bit_table, holds
 from trailboard.operators.lineage import written
 
@@ -52,16 +52,8 @@ class _Words:
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, languages: list[str]):
         kind = _KINDS[data]
-        inside = kind == _WORD
-        opens = inside.copy()
-        opens[1:] &= ~inside[:-1]
-        edges = starts[1:-1][starts[1:-1] < len(data)]
-        opens[edges] = inside[edges]
-        closes = inside.copy()
-        closes[:-1] &= opens[1:] | ~inside[1:]
-        at = np.flatnonzero(opens)
-        offsets = np.concatenate([[0], np.cumsum(np.flatnonzero(closes) + 1 - at)])
-        words = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]])]).dictionary_encode()
+        at, words = runs(_LOWER[data], starts, kind == _WORD)
+        words = words.dictionary_encode()
         self.distinct, word = words.dictionary, words.indices.to_numpy().astype(np.int64)
         text = np.searchsorted(starts, at, "right") - 1
         names, own = np.unique(np.array(languages, object), return_inverse=True)

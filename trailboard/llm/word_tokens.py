@@ -11,12 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trailboard.llm.batches import bounded_batches, steps, utf8
+from trailboard.llm.batches import bounded_batches, runs, steps, utf8
 
 #: Id that ends every document.
 END = 1
 #: A worker remembers distinct words of about so many bytes together.
 CACHE_BYTES = 6 << 20
+#: Text that is looked up at a time; the more, the fewer words are met again.
+STEP_BYTES = 2 << 20
 #: What the vocabulary adds to a token at the end of a word.
 WORD_END = "</w>"
 
@@ -30,6 +32,15 @@ _VISIBLE = np.arange(256, dtype="<u4")
 _VISIBLE[_HIDDEN] = np.arange(256, 256 + len(_HIDDEN))
 _VISIBLE[32] = 32
 
+# Kinds of bytes in a word. Accented are the second bytes of the lower-case letters from U+00DF to U+00FF.
+LETTER, MARK, SPACE, OTHER = range(4)
+_KINDS = np.full(256, OTHER, np.uint8)
+_KINDS[[*b"abcdefghijklmnopqrstuvwxyz"]] = LETTER
+_KINDS[32] = SPACE
+_KINDS[[*MARKS]] = MARK
+_ACCENTED = np.isin(np.arange(256), [byte for byte in range(0x9F, 0xC0) if byte != 0xB7])
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
 
 class WordIds(dict):
     """Ids (little-endian 32-bit) of strings without spaces; the tokenizer never joins characters across a space."""
@@ -47,14 +58,43 @@ class WordIds(dict):
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[own for token, own in vocabulary.items() if token.endswith(WORD_END)]] = True
 
+    def _learn_plain(self, words: list[bytes]) -> list[bytes]:
+        """Learn the words of lower-case Latin letters with marks at the end at most; returns the others.
+
+        Such words pass all normalisation unchanged, and marks are merged apart from letters, so all of
+        them go to the vocabulary's merges together with a space wherever one of the two kinds ends.
+        """
+        data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
+        kind, last = _KINDS[data], np.flatnonzero(data == 32)
+        pair = (data[:-1] == 0xC3) & _ACCENTED[data[1:]]
+        kind[:-1][pair] = kind[1:][pair] = LETTER
+        odd = kind == OTHER
+        odd[1:] |= (kind[1:] == LETTER) & (kind[:-1] == MARK)
+        plain = np.ones(len(words), bool)
+        plain[np.searchsorted(last, np.flatnonzero(odd))] = False
+        keep = np.repeat(plain, np.diff(last, prepend=-1))
+        data, kind = data[keep], kind[keep]
+        marks = np.flatnonzero((kind[1:] == MARK) & (kind[:-1] == LETTER)) + 1
+        own = np.flatnonzero(plain)
+        parts = np.ones(len(own), np.int64)
+        parts[np.searchsorted(np.flatnonzero(data == 32), marks)] = 2
+        bounds, content = self._bounds(np.insert(data, marks, 32)[:-1])
+        ends = bounds[np.cumsum(parts)].tolist()
+        self.update((words[k], content[a:b]) for k, a, b in zip(own.tolist(), [0, *ends], ends, strict=False))
+        return [words[k] for k in np.flatnonzero(~plain).tolist()]
+
+    def _bounds(self, data: np.ndarray) -> tuple[np.ndarray, bytes]:
+        """Ids of words parted by single spaces, and the bytes among them where each word's begin and end."""
+        if not len(data):
+            return np.zeros(1, np.int64), b""
+        text = _VISIBLE[data].tobytes().decode("utf-32-le")
+        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        return np.append(0, 4 * np.flatnonzero(self.ends_word[ids]) + 4), ids.tobytes()
+
     def _merged(self, words: list[bytes]) -> list[bytes]:
         """Ids of words that pass all normalisation unchanged; the last token of each is one that ends words."""
-        if not words:
-            return []
-        text = _VISIBLE[np.frombuffer(b" ".join(words), np.uint8)].tobytes().decode("utf-32-le")
-        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        bounds = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
-        content = ids.tobytes()
+        bounds, content = self._bounds(np.frombuffer(b" ".join(words), np.uint8))
+        bounds = bounds.tolist()
         return [content[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
     def learn(self, words: list[bytes]) -> None:
@@ -64,6 +104,9 @@ class WordIds(dict):
         and go to the vocabulary's merges directly. The rest is encoded as one text with a space
         between the words, and told apart by position.
         """
+        words = self._learn_plain(words)
+        if not words:
+            return
         plain, rest = [], []
         stems = [word.rstrip(MARKS) for word in words]
         for word, stem, text in zip(words, stems, b" ".join(stems).decode().split(" "), strict=True):
@@ -82,16 +125,26 @@ class WordIds(dict):
         content = np.array(found.ids, "<u4").tobytes()
         self.update((word, content[a:b]) for word, a, b in zip(rest, bounds, bounds[1:], strict=False))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each UTF-8 text. The tokenizer ignores case, so A-Z are looked up in lower case."""
+    def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and where each text's begin.
+
+        The tokenizer ignores case, so A-Z are looked up in lower case. Each distinct word is looked up once.
+        """
         if self.held > CACHE_BYTES:
             self.clear()
             self[b""], self.held = b"", 0
-        split = [text.lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        if new := list(set().union(*split).difference(self)):
+        at, words = runs(_LOWER[data], starts, (data != 32) & (data != 10))
+        words = words.dictionary_encode()
+        distinct, word = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+        if new := [x for x in distinct if x not in self]:
             self.held += sum(map(len, new))
             self.learn(new)
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        own = list(map(self.__getitem__, distinct))
+        size = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        first, tokens = (np.cumsum(size) - size)[word], size[word]
+        before = np.append(0, np.cumsum(tokens))
+        ids = np.frombuffer(b"".join(own), "<u4")[np.repeat(first - before[:-1], tokens) + np.arange(before[-1])]
+        return ids, before[np.searchsorted(at, starts)]
 
 
 _loaded: dict[int, WordIds] = {}
@@ -119,12 +172,12 @@ def pieces(docs: DataFrame, path: str, capacity: int, ids: bool = False, text: s
         short = words.tokenizer.get_vocab_size() <= 1 << 16
         for batch in batches:
             data, starts = utf8(batch[1])
-            for first, last in steps(starts):
+            for first, last in steps(starts, STEP_BYTES):
                 part = batch.slice(first, last - first)
                 rows: list[tuple] = []
-                edges = starts[first : last + 1].tolist()
-                for at, own in enumerate(words.encode([data[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)])):
-                    content = own + end
+                found, edges = words.encode(data[starts[first] : starts[last]], starts[first : last + 1] - starts[first])
+                for at, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
+                    content = found[a:b].tobytes() + end
                     for piece, start in enumerate(range(0, len(content), width)):
                         own_ids = content[start : start + width]
                         row = (at, piece, start // 4, len(own_ids) // 4, crc32(own_ids))
