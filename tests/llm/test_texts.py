@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -148,7 +149,44 @@ def test_toxic_passages_are_found_on_held_out_texts(spark):
     model = toxicity.train(docs.where("doc_id % 3 > 0"))
     got = docs.where("doc_id % 3 = 0 or doc_id > 900").select("doc_id", "toxic", toxicity.toxicity(model, F.col("text"), spark).alias("score")).collect()
     assert all((r.score >= toxicity.THRESHOLD) == (r.toxic == 1) for r in got)
-    assert toxicity.segments([2.0, -1.0, 2.0, 3.0], [0, 1, 2, 50], neutral=-0.1) == pytest.approx([3.0, 3.0])
+    assert toxicity.segments([2.0, -1.0, 2.0, 3.0], [0, 1, 2, 50], neutral=-0.1) == [(0, 2, 3.0), (50, 50, pytest.approx(3.0))]
+
+
+def plain_segments(scores: list[float]) -> list[tuple[int, int, float]]:
+    """The passage with the greatest score, the shortest of equal ones, and then those to its left and right."""
+    best, at = 0.0, None
+    for a in range(len(scores)):
+        for b in range(a + 1, len(scores) + 1):
+            if sum(scores[a:b]) > best or (at and sum(scores[a:b]) == best and b - a < at[1] - at[0]):
+                best, at = sum(scores[a:b]), (a, b)
+    if not at:
+        return []
+    a, b = at
+    return [*plain_segments(scores[:a]), (a, b - 1, best), *((b + x, b + y, s) for x, y, s in plain_segments(scores[b:]))]
+
+
+def test_passages_match_a_search_of_all_and_take_linear_time():
+    pick = random.Random(11)
+    for _ in range(300):
+        scores = [float(pick.choice([-9, -4, -2, -1, 1, 3, 5, 8])) + pick.random() / 64 for _ in range(pick.randint(1, 14))]
+        found = toxicity.segments(scores, list(range(len(scores))))
+        assert [x[:2] for x in found] == [x[:2] for x in plain_segments(scores)]
+        assert [x[2] for x in found] == pytest.approx([x[2] for x in plain_segments(scores)])
+
+    def seconds(n: int) -> float:  # on a total that keeps falling
+        scores = [1.0, -3.0] * n
+        began = time.process_time()
+        assert len(toxicity.segments(scores, list(range(len(scores))))) == n
+        return time.process_time() - began
+
+    assert seconds(40_000) < 12 * seconds(10_000) + 0.05
+
+
+def test_a_later_passage_of_repeated_words_is_found():
+    model = toxicity.ToxicityModel({"vile": (9.0, 4.0), "foul": (9.0, 4.0)}, scale=0.01)
+    text = " ".join(["foul vile", *["calm"] * 400, "vile, foul!", *["calm"] * 50, "vile"])
+    assert [x[:2] for x in model.passages(text)] == [(0, 1), (402, 403)]
+    assert model.passages(None) == [] == model.passages("")
 
 
 def test_packing_is_complete_and_best_fit_matches_one_by_one():

@@ -31,6 +31,8 @@ MIN_Z = 3.0
 PREFIXES = range(4, 7)
 #: Weight of the prior, in word occurrences, and the score of a neutral word.
 PRIOR, NEUTRAL = 1000.0, -0.1
+#: A word counts again after so many words.
+REPEATED = 200
 #: Score from which a text is taken as toxic.
 THRESHOLD = 0.3
 WORDS = re.compile(r"[^\W\d_]+")
@@ -40,12 +42,14 @@ def _features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in PREFIXES if n <= len(word))]
 
 
-def segments(scores: list[float], at: list[int], neutral: float = NEUTRAL) -> list[float]:
-    """Scores of all maximal-scoring passages of a text, in linear time.
+def segments(scores: list[float], at: list[int], neutral: float = NEUTRAL) -> list[tuple[int, int, float]]:
+    """First word, last word and score of all maximal-scoring passages of a text, in linear time.
 
-    ``scores`` are those of the words at the positions ``at``; every other word scores ``neutral``.
+    ``scores`` are those of the words at the positions ``at``; every other word scores ``neutral``. Each
+    passage keeps a link to the nearest one before it whose total before is less than its own. Those
+    between never join a later passage that this one can't join, so the search skips them.
     """
-    found: list[tuple[float, float]] = []  # total before and after each passage
+    found: list[tuple[float, float, int, int, int]] = []  # total before and after, first and last word, link
     total, last = 0.0, -1
     for score, position in zip(scores, at, strict=True):
         total += neutral * (position - last - 1)
@@ -53,18 +57,18 @@ def segments(scores: list[float], at: list[int], neutral: float = NEUTRAL) -> li
         before, total = total, total + score
         if score <= 0:
             continue
-        left, right = before, total
-        keep = len(found)
-        while keep:
-            j = keep - 1
-            while j >= 0 and found[j][0] >= left:
-                j -= 1
-            if j < 0 or found[j][1] >= right:
+        left, right, first, near = before, total, position, len(found) - 1
+        while near >= 0:
+            if found[near][0] >= left:
+                near = found[near][4]
+            elif found[near][1] < right:  # the passages from there on join this one
+                left, first, joined = found[near][0], found[near][2], near
+                near = found[near][4]
+                del found[joined:]
+            else:
                 break
-            left, keep = found[j][0], j  # the passages from j on join this one
-        del found[keep:]
-        found.append((left, right))
-    return [right - left for left, right in found]
+        found.append((left, right, first, position, near))
+    return [(first, last, right - left) for left, right, first, last, _ in found]
 
 
 @dataclass
@@ -88,15 +92,28 @@ class ToxicityModel:
             score = self._words[word] = max(known, key=lambda x: abs(x[0]))[1] if known else 0.0
         return score
 
-    def evidence(self, text: str | None) -> float:
-        """What the passages of a text score above the level that chance reaches in its length."""
+    def passages(self, text: str | None) -> list[tuple[int, int, float]]:
+        """First word, last word and score of each passage above the level that chance reaches in a text of its length.
+
+        The score is what exceeds that level. A word says no more if it is repeated within a passage, so
+        it counts again only ``REPEATED`` words after it last did.
+        """
         words = WORDS.findall((text or "").lower())
-        first: dict[str, int] = {}  # a repeated word says no more than its first use
-        marks = [(s, i) for i, s in enumerate(map(self.word_score, words)) if s and first.setdefault(words[i], i) == i]
-        if not marks:
-            return 0.0
+        counted: dict[str, int] = {}
+        scores, at = [], []
+        for position, score in enumerate(map(self.word_score, words)):
+            if score and position - counted.get(words[position], -REPEATED) >= REPEATED:
+                counted[words[position]] = position
+                scores.append(score)
+                at.append(position)
+        if not at:
+            return []
         chance = np.log1p(self.scale * len(words)) / self.decay
-        return sum(max(0.0, s - chance) for s in segments([s for s, _ in marks], [i for _, i in marks]))
+        return [(first, last, score - chance) for first, last, score in segments(scores, at) if score > chance]
+
+    def evidence(self, text: str | None) -> float:
+        """What all significant passages of a text score together."""
+        return float(sum(score for _, _, score in self.passages(text)))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.intercept + self.slope * np.log1p(evidence))))
