@@ -261,25 +261,21 @@ def similar_rows(docs: DataFrame, text: str = "text", key: str = "doc_id", thres
     nodes, _ = written(nodes)
     clusters, _ = written(_clusters(nodes, threshold).join(nodes.select("node", "n", "mark"), "node"))
 
+    # One text of each node in a cluster is needed. The table leaves out nearly all others before the join.
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(clusters.select("mark"), CHOSEN_BITS))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = utf8(batch["text"])
-            found = []
+            mark, first = np.unique(batch["mark"].to_numpy().view(np.uint64), return_index=True)
+            chosen = batch.take(pa.array(first[holds(table.value, mark)]))
+            data, starts = utf8(chosen["text"])
             for row, end in steps(starts):
                 grams, bounds = ngrams(data[starts[row] : starts[end]], starts[row : end + 1] - starts[row])
-                found += [np.unique(grams[a:b]).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.binary())], ["node", "grams"])
-
-    # One text of each node in a cluster is needed. The table leaves out nearly all others before the join.
-    table = docs.sparkSession.sparkContext.broadcast(bit_table(clusters.select("mark"), CHOSEN_BITS))
-
-    @F.arrow_udf("boolean")
-    def chosen(mark: pa.Array) -> pa.Array:
-        return pa.array(holds(table.value, mark.to_numpy().view(np.uint64)))
+                found = [np.unique(grams[a:b]).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+                yield pa.RecordBatch.from_arrays([chosen["mark"].slice(row, end - row), pa.array(found, pa.binary())], ["mark", "grams"])
 
-    some = texts.where(chosen("mark")).groupBy("mark").agg(F.first("text").alias("text"))
-    own_sets = some.join(clusters.select("mark", "node"), "mark").select("node", "text").mapInArrow(sets, "node long, grams binary")
-    members = _in_blocks(clusters.select("node", "n", "component"), "component").join(own_sets, "node")
+    own_sets = texts.select("mark", "text").mapInArrow(sets, "mark long, grams binary").join(clusters.select("mark", "node"), "mark").dropDuplicates(["node"])
+    members = _in_blocks(clusters.select("node", "n", "component"), "component").join(own_sets.select("node", "grams"), "node")
     members = members.select("node", "n", "grams", "task", "side")
     exact, _ = written(_exact(members, threshold))
     links = exact.groupBy("node").agg(F.sum("links").alias("links"))

@@ -86,7 +86,7 @@ class ToxicityModel:
         """The most significant log-odds among a word and its beginnings; 0 if none is known."""
         score = self._words.get(word)
         if score is None:
-            if len(self._words) > 200_000:
+            if len(self._words) > 100_000:
                 self._words.clear()
             known = [self.log_odds[x] for x in _features(word) if x in self.log_odds]
             score = self._words[word] = max(known, key=lambda x: abs(x[0]))[1] if known else 0.0
