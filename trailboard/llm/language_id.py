@@ -2,9 +2,10 @@
 
 One context tree per language holds how often each byte followed each context of up to three bytes.
 The statistics are frozen after training, so the code length of a byte under a language is a fixed
-number: the share of the byte in its longest known context, or the escape probability of that
-context times the byte's share among the remaining bytes of the next shorter one. All of these
-numbers form one table, and a text's language is the one that codes it in the fewest bits.
+number: that of its share in its longest known context, or the price of the escape from that context
+plus the byte's code length in the next shorter one. A text's language is the one that codes it in
+the fewest bits. Only strings that occur are stored, so a language costs a few megabytes at most
+however many others there are, and every byte of every script counts.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +23,10 @@ ORDER = 3
 UNDETERMINED = "und"
 #: Documents of each language that the statistics are taken from, at most.
 TRAINING_DOCS = 2000
-#: Size of the table of code lengths; more languages leave room for fewer distinct bytes.
-TABLE_BYTES = 24 << 20
-#: Code lengths are stored in this fraction of a bit.
-UNIT = 1 / 256
+#: The sample is taken in so many equal parts, chosen by a hash, so that no task ranks a whole language.
+SLICES = 8
+#: One row for each length of context: strings and contexts in order as uint32, bits as float32.
+TREE_SCHEMA = "lang string, length int, strings binary, bits binary, contexts binary, escapes binary"
 
 
 def _folded() -> np.ndarray:
@@ -37,131 +37,149 @@ def _folded() -> np.ndarray:
     return byte
 
 
-class LanguageModel:
-    """Code lengths of bytes after their contexts, for each language."""
-
-    def __init__(self, languages: list[str], symbols: np.ndarray, bits: np.ndarray):
-        self.languages, self.symbols, self.bits = languages, symbols, bits
-        self.size = int(symbols.max()) + 1
-
-    def code_lengths(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Bits for each text (rows) under each language (columns)."""
-        total = np.zeros((len(starts) - 1, len(self.languages)))
-        filled = np.flatnonzero(np.diff(starts))
-        if not len(filled) or not self.languages:
-            return total
-        symbol = self.symbols[data].astype(np.int32)
-        index, space = symbol.copy(), int(self.symbols[32])
-        for back in range(1, ORDER + 1):
-            before = np.full_like(symbol, space)
-            before[back:] = symbol[:-back]
-            for near in range(back):  # a text's first bytes follow spaces, not the text before it
-                at = starts[filled] + near
-                before[at[at < starts[filled + 1]]] = space
-            index += before * self.size**back
-        total[filled] = np.add.reduceat(self.bits[index], starts[filled], axis=0, dtype=np.int64) * UNIT
+def _grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each byte with the three before it, as one number whose lowest byte is the last; texts follow spaces."""
+    byte = _folded()[data].astype(np.uint32)
+    gram = byte.copy()
+    filled = starts[:-1][np.diff(starts) > 0]
+    ends = starts[1:][np.diff(starts) > 0]
+    for back in range(1, ORDER + 1):
+        before = np.full_like(byte, 32)
+        before[back:] = byte[:-back]
+        for near in range(back):
+            at = filled + near
+            before[at[at < ends]] = 32
+        gram |= before << np.uint32(8 * back)
+    return gram
+
+
+def _last(gram: np.ndarray, count: int) -> np.ndarray:
+    """The last ``count`` bytes of each string."""
+    return gram & np.uint32((1 << 8 * count) - 1)
+
+
+class ContextTree:
+    """Code lengths of one language: for each length of context, known strings and the price of an escape."""
+
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
+        self.levels = levels
+
+    def code_lengths(self, gram: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each four-byte string, given the three bytes before it."""
+        total = np.full(len(gram), 8.0)  # a byte never seen at all: one of 256
+        for length, (strings, bits, contexts, escapes) in enumerate(self.levels):
+            at, known = _find(contexts, _last(gram >> np.uint32(8), length))
+            total[known] += escapes[at[known]]
+            at, known = _find(strings, _last(gram, length + 1))
+            total[known] = bits[at[known]]
         return total
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", max_docs: int = TRAINING_DOCS) -> LanguageModel:
-    """Fit the statistics on at most ``max_docs`` documents of each language, chosen by a hash of their key.
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number lies, and whether it is there at all."""
+    at = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    return at, ordered[at] == wanted
 
-    Rows with a null text, language or key are not learned from.
+
+def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", max_docs: int = TRAINING_DOCS) -> dict[str, ContextTree]:
+    """The context tree of each language, from at most ``max_docs`` of its documents, chosen by a hash of their key.
+
+    Rows with a null text, language or key are not learned from. All rows of a chosen key are.
     """
     bounded_batches(docs.sparkSession)
     known = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    chosen = known.select("key", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs)
+    hashed = known.select("key", "lang", F.xxhash64("key").alias("hash")).withColumn("slice", F.pmod("hash", F.lit(SLICES)))
+    order = Window.partitionBy("lang", "slice").orderBy("hash", "key")
+    chosen = hashed.withColumn("n", F.row_number().over(order)).where(F.col("n") <= -(-max_docs // SLICES))
     # At most max_docs short rows of each language.
     sample = known.join(F.broadcast(chosen.select("key").distinct()), "key", "left_semi").select("lang", "text")
-    counts = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    return _frozen(counts)
+    counts = sample.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    # A group holds the distinct four-byte strings of one language's sample.
+    levels = counts.groupBy("lang").applyInArrow(_frozen, TREE_SCHEMA).toArrow().sort_by([("lang", "ascending"), ("length", "ascending")])
+    found: dict[str, list] = {}
+    for row in levels.to_pylist():
+        arrays = [np.frombuffer(row[name], kind) for name, kind in (("strings", np.uint32), ("bits", np.float32), ("contexts", np.uint32), ("escapes", np.float32))]
+        found.setdefault(row["lang"], []).append(tuple(arrays))
+    return {name: ContextTree(own) for name, own in found.items()}
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each byte with the three bytes before it, per language and batch."""
-    byte = _folded()
+    """Occurrences of each byte with the three bytes before it, per language and step."""
     for batch in batches:
         for name in batch["lang"].unique():
             data, starts = utf8(batch.filter(pa.compute.equal(batch["lang"], name))["text"])
             for row, end in steps(starts):
-                own = byte[data[starts[row] : starts[end]]].astype(np.uint32)
-                pad = np.full((end - row, ORDER), 32, np.uint32)
-                padded = np.insert(own, np.repeat(starts[row:end] - starts[row], ORDER), pad.ravel())
-                gram = padded.copy()
-                for back in range(1, ORDER + 1):
-                    gram[back:] |= padded[:-back] << (8 * back)
-                real = np.ones(len(padded), bool)
-                real[(starts[row:end] - starts[row] + np.arange(end - row) * ORDER)[:, None] + np.arange(ORDER)] = False
-                grams, n = np.unique(gram[real], return_counts=True)
+                grams, n = np.unique(_grams(data[starts[row] : starts[end]], starts[row : end + 1] - starts[row]), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name.as_py()] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(n.astype(np.int64))],
                     ["lang", "gram", "n"],
                 )
 
 
-def _frozen(counts: pd.DataFrame) -> LanguageModel:
-    """The table of code lengths from counted four-byte strings."""
-    languages = sorted(counts["lang"].unique())
-    if not languages:
-        return LanguageModel([], np.zeros(256, np.uint8), np.zeros((1, 0), np.uint16))
-    size = int(min(64, max(8, (TABLE_BYTES / 2 / len(languages)) ** (1 / (ORDER + 1)))))
-    gram, n = counts["gram"].to_numpy(), counts["n"].to_numpy()
-    frequency = np.bincount(gram & 255, n, 256)
-    frequency[32] = np.inf  # a space always has a symbol of its own
-    common = np.argsort(-frequency, kind="stable")[: size - 1]
-    symbols = np.full(256, size - 1, np.uint8)  # the rest share the last symbol
-    symbols[common] = np.arange(size - 1)
-    symbols = symbols[_folded()]
-    index = sum(symbols[(gram >> (8 * back)) & 255].astype(np.int64) * size**back for back in range(ORDER + 1))
-    bits = np.empty((size ** (ORDER + 1), len(languages)), np.uint16)
-    for k, name in enumerate(languages):
-        own = (counts["lang"] == name).to_numpy()
-        bits[:, k] = np.minimum(-np.log2(_ppm(index[own], n[own], size)) / UNIT, 65535).ravel()
-    return LanguageModel(languages, symbols, bits)
-
-
-def _ppm(index: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
-    """Probability of each symbol (columns) after each context (rows), escapes included."""
-    shares = np.full((1, size), 1 / size, np.float32)
-    for order in range(ORDER + 1):
-        seen = np.bincount(index % size ** (order + 1), n, size ** (order + 1)).astype(np.float32).reshape(-1, size)
-        shorter = np.tile(shares, (len(seen) // len(shares), 1))
-        total, distinct = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True).astype(np.float32)
-        rest = np.where(seen > 0, 0, shorter).sum(1, keepdims=True)
-        distinct = np.where(rest > 0, distinct, 0)  # nothing to escape to
-        escape = np.where(total > 0, distinct, np.float32(1)) / np.maximum(total + distinct, 1)
-        shares = np.where(seen > 0, seen / np.maximum(total + distinct, 1), escape * shorter / np.maximum(rest, np.float32(1e-30)))
-    return np.maximum(shares, np.float32(1e-30))
-
-
-def predicted(model: LanguageModel, text: Column, spark: SparkSession) -> Column:
+def _frozen(counts: pa.Table) -> pa.Table:
+    """The code lengths of one language from its counted four-byte strings."""
+    gram, n = counts["gram"].to_numpy().astype(np.uint32), counts["n"].to_numpy()
+    rows, shorter_strings, shorter_shares = [], np.zeros(1, np.uint32), None
+    for length in range(ORDER + 1):
+        strings, own = np.unique(_last(gram, length + 1), return_inverse=True)
+        seen = np.bincount(own, n)
+        contexts, first = np.unique(strings >> np.uint32(8), return_index=True)
+        distinct = np.diff(np.append(first, len(strings)))
+        total = np.add.reduceat(seen, first) + distinct
+        if shorter_shares is None:
+            expected = np.full(len(strings), 1 / 256)
+        else:
+            expected = shorter_shares[np.searchsorted(shorter_strings, _last(strings, length))]
+        # Bytes known in a context can't follow an escape from it, so the others share all of the probability.
+        # UTF-8 never holds byte 255: something is always left.
+        left = 1 - np.add.reduceat(expected, first)
+        shares = seen / np.repeat(total, distinct)
+        rows.append({
+            "lang": counts["lang"][0].as_py(), "length": length,
+            "strings": strings.tobytes(), "bits": (-np.log2(shares)).astype(np.float32).tobytes(),
+            "contexts": contexts.tobytes(), "escapes": (-np.log2(distinct / total / left)).astype(np.float32).tobytes(),
+        })
+        shorter_strings, shorter_shares = strings, shares
+    kinds = [pa.string(), pa.int32()] + [pa.binary()] * 4
+    return pa.Table.from_pylist(rows, pa.schema(list(zip(rows[0], kinds))))
+
+
+def text_bits(model: dict[str, ContextTree], data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Code length in bits of each text (rows) under each language (columns)."""
+    total = np.zeros((len(starts) - 1, len(model)))
+    filled = np.flatnonzero(np.diff(starts))
+    if len(filled):
+        distinct, which = np.unique(_grams(data, starts), return_inverse=True)
+        for k, tree in enumerate(model.values()):
+            total[filled, k] = np.add.reduceat(tree.code_lengths(distinct)[which], starts[filled])
+    return total
+
+
+def predicted(model: dict[str, ContextTree], text: Column, spark: SparkSession) -> Column:
     """A struct of ``lang`` and ``score`` (the language's share of the probability of the text, 0 to 1).
 
     A text that is null or has no letter is ``und`` with score 0; so is every text if nothing was learned.
+    Of languages with equal code lengths the first by name counts.
     """
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    if not model:
+        return unknown
     bounded_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def best(column: pa.Array) -> pa.Array:
-        own = shared.value
+        languages = np.array(list(shared.value), object)
         data, starts = utf8(column)
         names, scores = [], []
         for row, end in steps(starts):
-            bits = own.code_lengths(data[starts[row] : starts[end]], starts[row : end + 1] - starts[row])
-            if bits.shape[1]:
-                first = bits.argmin(1)
-                names.append(np.array(own.languages, object)[first])
-                scores.append(1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1))
-            else:
-                names.append(np.full(end - row, UNDETERMINED, object))
-                scores.append(np.zeros(end - row))
+            bits = text_bits(shared.value, data[starts[row] : starts[end]], starts[row : end + 1] - starts[row])
+            names.append(languages[bits.argmin(1)])
+            scores.append(1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1))
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate(names or [[]]), pa.string()), pa.array(np.concatenate(scores or [[]]), pa.float64())], ["lang", "score"]
         )
 
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     best = best.asNondeterministic()  # else a filter on the result would predict once more
     return F.when(text.rlike(r"\p{L}"), best(text)).otherwise(unknown)
 
