@@ -4,8 +4,8 @@ One context tree per language holds how often each byte followed each context of
 The statistics are frozen after training, so the code length of a byte under a language is a fixed
 number: that of its share in its longest known context, or the price of the escape from that context
 plus the byte's code length in the next shorter one. A text's language is the one that codes it in
-the fewest bits. Only strings that occur are stored, so a language costs a few megabytes at most
-however many others there are, and every byte of every script counts.
+the fewest bits. Only strings and contexts that occur are stored, in eight bytes each, so every byte
+of every script counts however many languages there are.
 """
 
 from __future__ import annotations
