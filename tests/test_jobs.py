@@ -197,3 +197,22 @@ def test_restart_from_the_command_line_keeps_recorded_summaries(spark, folder):
     assert set(got) == set(lines_of(jobs.camera_leaderboard_restart(spark, folder, as_of=day(7)), "camera_id").values())
     with pytest.raises(SystemExit):
         main(["camera", "--logs", out, "--store", store, "--out", out, "--restart"])
+
+
+def test_day_reports_stay_in_order_without_a_shuffle_of_finished_lines(spark, folder):
+    tables, store, out = LogTables.load(spark, folder), new_store(spark), tempfile.mkdtemp(prefix="run-")
+    days = [day(7), day(8)]
+    jobs.summarise(tables, store, jobs.USER, [day(d) for d in range(1, 9)])
+    lines = jobs.report_lines(store, jobs.USER, days, in_order=True)
+    plan = lines.orderBy("as_of", "user_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and plan.count("Exchange rangepartitioning") == 1  # distinct entries, then ranges of users
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several part files a day
+    try:
+        jobs.write_reports(lines, jobs.USER, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for d in days:
+        parts = sorted(glob.glob(os.path.join(out, "user_top_10", f"as_of={d}", "part-*")))
+        written = [x for part in parts for x in open(part, encoding="utf-8").read().splitlines()]
+        assert len(parts) > 1 and written == sorted(written)
+        assert written == sorted(r.line for r in jobs.report_lines(store, jobs.USER, [d]).collect())

inbox_live_reports: build the lines of day reports once

Symptom: each set of day reports was ranked and turned into text twice, and its finished lines were shuffled once more.
Evidence: the range shuffle before the write samples its input first, which ran the ranking stage again for every pass of seven days.
Fix: users are dealt out in report order by the shuffle that ranks them; camera reports, at most 256 lines a day, are gathered by day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2358 -> 1966 s, shuffle 6.83 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 4.65 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12206 -> 10938 s, shuffle 66.35 -> 50.58 GB, spill 0.00 -> 0.00 GB, read 67.36 -> 38.27 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1842 -> 1964 s, shuffle 6.82 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 4.65 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -133,8 +133,15 @@ def user_window_rank(distinct: DataFrame, k: int = USER_K, keys: tuple[str, ...]
     return _ranked(distinct, [*keys, "user_id"], user_order(), k)
 
 
-def user_window_top(entries: DataFrame, k: int = USER_K, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per user, the first k distinct (session, sum) entries; zeros included."""
-    return user_window_rank(user_window_entries(entries, keys), k, keys).select(
+def user_window_top(entries: DataFrame, k: int = USER_K, keys: tuple[str, ...] = (), in_order: bool = False) -> DataFrame:
+    """Per user, the first k distinct (session, sum) entries; zeros included.
+
+    With ``in_order`` the shuffle that brings a user's entries together also deals the users out
+    by (keys, user), so sorting the result, or lines made from it, needs no other shuffle.
+    """
+    distinct = user_window_entries(entries, keys)
+    if in_order:
+        distinct = distinct.repartitionByRange(*keys, "user_id")
+    return user_window_rank(distinct, k, keys).select(
         *keys, "user_id", F.col("rank").cast("int").alias("rank"), "session_id", "nb_pics"
     )

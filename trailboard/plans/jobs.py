@@ -47,15 +47,16 @@ def _user_daily(rows: DataFrame) -> DataFrame:
     return topk.user_daily_top(agg.user_session_sum(rows))
 
 
-def _camera_lines(entries: DataFrame, as_of, keys: tuple[str, ...] = ()) -> DataFrame:
+def _camera_lines(entries: DataFrame, as_of, keys: tuple[str, ...] = (), in_order: bool = False) -> DataFrame:
+    # There are too few cameras to prepare for the order: their finished lines are sorted at once.
     ranked = topk.camera_window_rank(
         entries.select(*keys, "camera_id", "log_date", "session_id", "avg_pics"), as_of, topk.CAMERA_K, keys
     )
     return report.camera_lines_from_ranked(ranked, topk.CAMERA_K, keys)
 
 
-def _user_lines(entries: DataFrame, as_of, keys: tuple[str, ...] = ()) -> DataFrame:
-    return report.user_lines(topk.user_window_top(entries, topk.USER_K, keys), keys)
+def _user_lines(entries: DataFrame, as_of, keys: tuple[str, ...] = (), in_order: bool = False) -> DataFrame:
+    return report.user_lines(topk.user_window_top(entries, topk.USER_K, keys, in_order), keys)
 
 
 @dataclass(frozen=True)
@@ -201,7 +202,7 @@ def issue_reports(
     passes = [good[i : i + days_per_pass] for i in range(0, len(good), days_per_pass)] or [[]]
     parts = []
     for chunk in passes:
-        lines = report_lines(store, job, chunk)
+        lines = report_lines(store, job, chunk, in_order=report_dir is not None)
         if report_dir is not None and chunk:
             write_reports(lines, job, report_dir)
         parts.append(lines)
@@ -227,25 +228,33 @@ def read_reports(spark: SparkSession, job: Job, report_dir: str, days: list[dt.d
     )
 
 
-def report_lines(store: SummaryStore, job: Job, report_days: list[dt.date]) -> DataFrame:
-    """(as_of, key, line) for the given report days, from the stored summaries of their windows."""
+def report_lines(store: SummaryStore, job: Job, report_days: list[dt.date], in_order: bool = False) -> DataFrame:
+    """(as_of, key, line) for the given report days, from the stored summaries of their windows.
+
+    ``in_order`` prepares the lines for :func:`write_reports`.
+    """
     entries = store.load(job.name, sorted({w for d in report_days for w in window_dates(d)}))
     wanted = F.array(*[F.lit(d) for d in report_days]) if report_days else F.array().cast("array<date>")
     holding = F.array_intersect(F.sequence(F.col("log_date"), F.date_add("log_date", 6)), wanted)
-    return job.lines(entries.withColumn("as_of", F.explode(holding)), F.col("as_of"), ("as_of",))
+    return job.lines(entries.withColumn("as_of", F.explode(holding)), F.col("as_of"), ("as_of",), in_order)
 
 
 def write_reports(lines: DataFrame, job: Job, report_dir: str) -> None:
     """One report folder per as_of (``as_of=YYYY-MM-DD``), lines ascending by key inside it.
 
     Written with dynamic partition overwrite, so each pass replaces only its
-    own days.
+    own days. A range shuffle of finished lines would make them all twice, as
+    it first samples them. So a report with few lines a day is gathered by
+    day, and the user lines come in ranges already (see ``in_order`` of
+    :func:`report_lines`), which the sort then keeps.
     """
     out = os.path.join(report_dir, job.report_prefix.rstrip("_"))
+    if job.single_file_report:
+        ordered = lines.repartition("as_of").sortWithinPartitions("as_of", job.key)
+    else:
+        ordered = lines.orderBy("as_of", job.key)
     (
-        lines.repartitionByRange("as_of", job.key)
-        .sortWithinPartitions("as_of", job.key)
-        .select("as_of", "line")
+        ordered.select("as_of", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of")

@@ -66,7 +66,8 @@ class LiveReports:
             have = set(self.state.store.processed(job.name))
             whole = [d for d in days if self.start <= d <= self.end and have.issuperset(window_dates(d))]
             for k in range(0, len(whole), WINDOW_DAYS):
-                jobs.write_reports(jobs.report_lines(self.state.store, job, whole[k : k + WINDOW_DAYS]), job, self.reports)
+                lines = jobs.report_lines(self.state.store, job, whole[k : k + WINDOW_DAYS], in_order=True)
+                jobs.write_reports(lines, job, self.reports)
 
     def run(self, files_per_batch: int = 256, available_now: bool = True) -> StreamingQuery:
         """Follow the inbox; with ``available_now`` take in what is there and stop. A restart goes on where it ended."""
