@@ -97,3 +97,19 @@ def test_delivery_split_over_batches_counts_in_full_and_once(spark):
     assert state.unfinished_files().count() == 0
     found = state.store.load("user_top10", [day(1)]).collect()
     assert len(found) == 9 and {r.nb_pics for r in found} == {3}
+
+
+def test_a_batch_is_parsed_once_and_kept_without_its_text(spark, monkeypatch):
+    path, arrived = log_path(day(1)), at(day(1))
+    texts = [line(u(1), s(1), 1, 3), None, "junk"]  # made up; a line may lack its text
+    rows = [(1, path, arrived, no, text, None) for no, text in enumerate(texts, 1)]
+    rows += [(1, path, arrived, None, None, 3), (1, path, arrived, None, line(u(2), s(2), 1, 3), None)]  # the last has no number, so it is no line
+    batch, kept = spark.createDataFrame(rows, DELIVERY_SCHEMA), []
+    persist = type(batch).persist
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: kept.append(set(df.columns)) or persist(df, *level))
+    state = StreamState(spark, tempfile.mkdtemp(prefix="run-"))
+    process_batch(state, batch, 0)
+    of_lines = [columns for columns in kept if "line_no" in columns]
+    assert len(of_lines) == 1 and "line" not in of_lines[0]
+    assert [(r.valid, r.rejected) for r in state.daily_counts().collect()] == [(1, 1)]
+    assert [(r.user_id, r.nb_pics) for r in state.store.load("user_top10", [day(1)]).collect()] == [(u(1), 3)]

user_leaderboard_stream: parse each micro-batch once and keep only its fields

Symptom: a micro-batch was kept twice, first as text and then parsed, still with the text.
Evidence: the event log showed one stage that only copied every line into the first cache and another that read it back to parse it into the second.
Fix: lines are parsed as they are read, and one cache without the text feeds all tables of the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 777 -> 815 s, shuffle 2.22 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 3.21 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3261 -> 3079 s, shuffle 15.24 -> 13.98 GB, spill 0.00 -> 0.00 GB, read 42.37 -> 20.19 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 812 -> 789 s, shuffle 2.22 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 3.21 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -174,17 +174,17 @@ def process_batch(state: StreamState, batch: DataFrame, batch_id: int, results:
 
     With ``whole_files`` each file has all its lines in one batch, and only empty files need a header row.
     """
-    # The micro-batch feeds several writes; keep it instead of reading the input again for each.
-    batch = batch.withColumn("log_date", log_date_of_path(F.col("file_path"))).where(F.col("log_date").isNotNull()).persist()
-    pieces = batch.groupBy("file_id", "file_path", "arrived_at", "log_date").agg(
+    named = batch.withColumn("log_date", log_date_of_path(F.col("file_path"))).where(F.col("log_date").isNotNull())
+    # The micro-batch feeds several writes; keep its parsed fields, without the text, instead of reading and parsing it for each.
+    parsed = classify(named).drop("line", "n_fields").persist()
+    pieces = parsed.groupBy("file_id", "file_path", "arrived_at", "log_date").agg(
         (F.count("line_no") if whole_files else F.max("line_count")).alias("line_count"), F.min("line_no").alias("first_line"), F.count("line_no").alias("lines")
     )
-    touched = sorted(r.log_date for r in batch.select("log_date").distinct().collect())
+    touched = sorted(r.log_date for r in parsed.select("log_date").distinct().collect())
     _write_batch_part(pieces, state.path("pieces"), batch_id)
 
-    lines = batch.where(F.col("line_no").isNotNull()).select("file_id", "log_date", "line_no", "line")
-    cl = classify(lines).persist()
-    rows = typed_rows(cl)
+    lines = parsed.where(F.col("line_no").isNotNull())
+    rows = typed_rows(lines)
     if CAMERA.name in results:
         sessions = rows.groupBy("file_id", "log_date", "camera_id", "session_id").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("nb_pics").cast("long").alias("total")
@@ -198,13 +198,12 @@ def process_batch(state: StreamState, batch: DataFrame, batch_id: int, results:
         )
         _write_batch_part(sums, state.path("user_parts"), batch_id)
     if DAILY_COUNTS in results:
-        counts = cl.groupBy("file_id", "log_date").agg(
+        counts = lines.groupBy("file_id", "log_date").agg(
             F.count(F.when(~F.col("is_empty") & F.col("reason").isNull(), 1)).alias("valid"),
             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
         )
         _write_batch_part(counts, state.path("file_counts"), batch_id)
-    cl.unpersist()
-    batch.unpersist()
+    parsed.unpersist()
     if touched:
         _refresh_dates(state, touched, results)
     return touched
