@@ -113,3 +113,21 @@ def test_a_batch_is_parsed_once_and_kept_without_its_text(spark, monkeypatch):
     assert len(of_lines) == 1 and "line" not in of_lines[0]
     assert [(r.valid, r.rejected) for r in state.daily_counts().collect()] == [(1, 1)]
     assert [(r.user_id, r.nb_pics) for r in state.store.load("user_top10", [day(1)]).collect()] == [(u(1), 3)]
+
+
+def test_partial_sums_are_not_shuffled_to_find_the_effective_files(spark, monkeypatch):
+    state, plans = StreamState(spark, tempfile.mkdtemp(prefix="run-")), []
+    write = state.store.write
+
+    def planned(job, summary, dates):
+        plans.append(summary._jdf.queryExecution().executedPlan().toString())
+        write(job, summary, dates)
+
+    monkeypatch.setattr(state.store, "write", planned)
+    for number, pics in enumerate((3, 5)):  # the second delivery replaces the first
+        rows = [(number, log_path(day(1)), at(day(1), number), 1, line(u(1), s(1), 1, pics), None), (number, log_path(day(1)), at(day(1), number), None, None, 1)]
+        process_batch(state, spark.createDataFrame(rows, DELIVERY_SCHEMA), number)
+    assert len(plans) == 4
+    for plan in plans:  # it reads the partial sums, and the list of files as it was kept
+        assert "BroadcastHashJoin" in plan and plan.split("InMemoryRelation")[0].count("FileScan") == 1
+    assert [r.nb_pics for r in state.store.load("user_top10", [day(1)]).collect()] == [5]

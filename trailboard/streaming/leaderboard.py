camera_leaderboard_stream: list effective files once before reading partial sums

Symptom: each refresh shuffled all partial sums of its dates only to match them with a short list of files, and read the table of file pieces three times for each result.
Evidence: the plan sorted and shuffled 0.92 million partial sums for a join with 58 rows, whose size Spark could not know beforehand.
Fix: the list is made once for a refresh and kept meanwhile, so Spark knows its size and broadcasts it while it is small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 882 -> 789 s, shuffle 2.91 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 3.13 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3808 -> 3466 s, shuffle 18.85 -> 16.01 GB, spill 0.00 -> 0.00 GB, read 43.21 -> 21.07 GB, longest task 26 -> 36 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 998 -> 1026 s, shuffle 2.91 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 3.13 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -219,12 +219,11 @@ def _distinct_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _effective(state: StreamState, dates: list[dt.date]) -> DataFrame:
-    """(file_id, batch_id) of all pieces of each path's effective version among the complete ones seen.
+def _effective(pieces: DataFrame) -> DataFrame:
+    """(file_id, batch_id) of all ``pieces`` of each path's effective version among the complete ones seen.
 
     A version whose lines are not all there yet leaves the one before it in effect.
     """
-    pieces = state.read("pieces", _PIECES, "file_id").where(F.col("log_date").isin(dates))
     own = _distinct_pieces(pieces)
     complete = own.groupBy("file_id").agg(F.max("line_count").alias("line_count"), F.sum("lines").alias("lines")).where("lines = line_count")
     winners = pieces.join(complete, "file_id", "left_semi").groupBy("file_path").agg(F.max(F.struct("arrived_at", "file_id")).alias("v"))
@@ -232,8 +231,22 @@ def _effective(state: StreamState, dates: list[dt.date]) -> DataFrame:
 
 
 def _refresh_dates(state: StreamState, dates: list[dt.date], results: tuple[str, ...]) -> None:
-    eff = _effective(state, dates)
+    """Recompute ``results`` of ``dates`` from the partials of effective files.
 
+    The list of these files is made once, before the partials are read. Its size is then known, so
+    Spark sends a short list to the partials instead of shuffling them to meet it.
+    """
+    pieces = state.read("pieces", _PIECES, "file_id").where(F.col("log_date").isin(dates)).persist()
+    eff = _effective(pieces).persist()
+    try:
+        eff.count()
+        _refresh_results(state, eff, dates, results)
+    finally:  # a later batch must not find the old list
+        eff.unpersist()
+        pieces.unpersist()
+
+
+def _refresh_results(state: StreamState, eff: DataFrame, dates: list[dt.date], results: tuple[str, ...]) -> None:
     def partials(name: str, schema: StructType) -> DataFrame:
         return state.read(name, schema, "file_id").where(F.col("log_date").isin(dates)).join(eff, ["file_id", "batch_id"])
 
